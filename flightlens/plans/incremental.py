@@ -6,13 +6,13 @@ over: how many flights it has had and its last flight's last point.  Each
 day:
 
 1. the day's bubble reports are numbered into local flights (the same
-   bucketed sessionization as the batch job, on one day of data);
+   sessionization as the batch job, on one day of data);
 2. a callsign's first local flight continues its previous flight when the
    gap from that flight's last point is at most ``gap_s``; flight numbers
    are offset by the callsign's flight count;
-3. the flights touched that day are appended to the output table and the
-   new per-callsign state is appended to the state table, then the day is
-   appended to the progress table.
+3. the flights touched that day are appended to the output table, then
+   the new per-callsign state is appended to the state table; a day with a
+   state partition is complete.
 
 Appends of a day that is re-run after a failure produce identical rows, and
 every reader takes the greatest version per key, so a replay changes
@@ -22,13 +22,13 @@ nothing.  The final flights are the latest version of each
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightlens import defaults
 from flightlens.operators.filters import within_bubble
-from flightlens.operators.sessions import flight_rows, last_points
+from flightlens.operators.sessions import distinct_times, flight_rows
 from flightlens.sources.storage import day_start
 
 _STATE = T.StructType([
@@ -45,7 +45,6 @@ _FLIGHTS = T.StructType([
     T.StructField("gs_kts", T.DoubleType()), T.StructField("alt_ft", T.DoubleType()),
     T.StructField("day", T.StringType()),
 ])
-_PROGRESS = T.StructType([T.StructField("day", T.StringType())])
 
 
 def _read(spark, path, sch):
@@ -56,41 +55,56 @@ def _read(spark, path, sch):
 
 
 def completed_days(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Days whose flights and state are both written."""
-    return _read(spark, f"{out_dir}/progress", _PROGRESS).distinct()
+    """Days whose flights and state are both written (the state is written last)."""
+    return _read(spark, f"{out_dir}/state", _STATE).select("day").distinct()
 
 
-def day_step(positions: DataFrame, state: DataFrame, day: str, center_lat, center_lon,
-             radius_km, gap_s: int, bucket_s: int):
-    """Flights touched on ``day`` and the per-callsign state after it."""
+def day_flights(positions: DataFrame, state: DataFrame, day: str, center_lat, center_lon,
+                radius_km, gap_s: int) -> DataFrame:
+    """Flights touched on ``day``, numbered over the whole history."""
     lo = day_start(day)
     rows = positions.where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(lo + 86400)))
     inside = within_bubble(flight_rows(rows), center_lat, center_lon, radius_km)
-    local = last_points(inside, gap_s, bucket_s, ["id", "gs_kts", "alt_ft"])
-    firsts = (inside.groupBy("callsign").agg(F.min("ts").alias("first_ts")))
+    # One callsign-day is at most 86,400 distinct times, so a window per
+    # callsign over one day's distinct times is bounded.
+    w = Window.partitionBy("callsign").orderBy("ts")
+    times = (distinct_times(inside).withColumn("prev", F.lag("ts").over(w))
+             .withColumn("new", F.when(F.col("prev").isNull()
+                                       | (F.col("ts") - F.col("prev") > F.lit(int(gap_s))), 1)
+                         .otherwise(0))
+             .withColumn("flight_seq", F.sum("new").over(
+                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    local = (times.groupBy("callsign", "flight_seq")
+             .agg(F.min("ts").alias("first_ts"), F.max(F.struct("ts", "top")).alias("last")))
     prev = state.select("callsign", F.col("flights").alias("prev_flights"),
                         F.col("last.ts").alias("prev_last_ts"))
-    link = (firsts.join(prev, "callsign", "left")
-            .select("callsign", F.coalesce("prev_flights", F.lit(0)).alias("prev_flights"),
-                    F.when(F.col("first_ts") - F.col("prev_last_ts") <= F.lit(int(gap_s)), 1)
-                    .otherwise(0).alias("carry")))
-    touched = (local.join(link, "callsign")
-               .select("callsign",
-                       (F.col("flight_seq") + F.col("prev_flights") - F.col("carry")).cast("long")
-                       .alias("flight_seq"), "id", "ts", "gs_kts", "alt_ft")
-               .withColumn("day", F.lit(day)))
+    carry = F.when((F.col("flight_seq") == 1)
+                   & (F.col("first_ts") - F.col("prev_last_ts") <= F.lit(int(gap_s))), 1).otherwise(0)
+    # The first local flight of a callsign carries its first_ts; every local
+    # flight is shifted by the callsign's flight count, less one when the
+    # first local flight continues the previous one.
+    first_carry = F.max(carry).over(Window.partitionBy("callsign"))
+    return (local.join(prev, "callsign", "left")
+            .select("callsign", "flight_seq", "last", F.coalesce("prev_flights", F.lit(0)).alias("pf"),
+                    first_carry.alias("carry"))
+            .select("callsign", (F.col("flight_seq") + F.col("pf") - F.col("carry")).cast("long")
+                    .alias("flight_seq"), F.col("last.top.id").alias("id"), F.col("last.ts").alias("ts"),
+                    F.col("last.top.gs_kts").alias("gs_kts"), F.col("last.top.alt_ft").alias("alt_ft"))
+            .withColumn("day", F.lit(day)))
+
+
+def next_state(state: DataFrame, touched: DataFrame, day: str) -> DataFrame:
+    """Per callsign: flight count and last flight's last point after ``day``."""
     newest = (touched.groupBy("callsign")
               .agg(F.max("flight_seq").alias("flights"),
                    F.max(F.struct("ts", "id", "gs_kts", "alt_ft")).alias("last")))
-    new_state = (state.select("callsign", "flights", "last").join(newest, "callsign", "left_anti")
-                 .unionByName(newest).withColumn("day", F.lit(day)))
-    return touched, new_state
+    return (state.select("callsign", "flights", "last").join(newest, "callsign", "left_anti")
+            .unionByName(newest).withColumn("day", F.lit(day)))
 
 
 def run_days(spark: SparkSession, positions: DataFrame, out_dir: str, days,
              center_lat=defaults.CENTER_LAT, center_lon=defaults.CENTER_LON,
-             radius_km=defaults.BUBBLE_KM, gap_s: int = defaults.GAP_S,
-             bucket_s: int = defaults.BUCKET_S, stop_after=None) -> list:
+             radius_km=defaults.BUBBLE_KM, gap_s: int = defaults.GAP_S, stop_after=None) -> list:
     """Process ``days`` ('yyyy-MM-dd', ascending) after the last completed
     day; returns the days processed in this call.
 
@@ -103,16 +117,16 @@ def run_days(spark: SparkSession, positions: DataFrame, out_dir: str, days,
     for day in todo:
         if stop_after is not None and len(processed) >= stop_after:
             break
-        state = _read(spark, f"{out_dir}/state", _STATE)
         if last_done is None:
-            state = state.where(F.lit(False))
+            state = spark.createDataFrame([], _STATE)
         else:
-            state = state.where(F.col("day") == F.lit(last_done)).dropDuplicates(["callsign"])
-        touched, new_state = day_step(positions, state, day, center_lat, center_lon, radius_km,
-                                      gap_s, bucket_s)
+            state = (_read(spark, f"{out_dir}/state", _STATE)
+                     .where(F.col("day") == F.lit(last_done)).dropDuplicates(["callsign"]))
+        touched = day_flights(positions, state, day, center_lat, center_lon, radius_km, gap_s)
         touched.write.mode("append").partitionBy("day").parquet(f"{out_dir}/flights")
-        new_state.write.mode("append").partitionBy("day").parquet(f"{out_dir}/state")
-        spark.createDataFrame([(day,)], _PROGRESS).write.mode("append").parquet(f"{out_dir}/progress")
+        written = _read(spark, f"{out_dir}/flights", _FLIGHTS).where(F.col("day") == F.lit(day))
+        next_state(state, written.dropDuplicates(["callsign", "flight_seq"]), day).write.mode(
+            "append").partitionBy("day").parquet(f"{out_dir}/state")
         processed.append(day)
         last_done = day
     return processed
