@@ -24,10 +24,6 @@ GAP_S = 3600
 # Size of the "latest" and "top" reports.
 TOP_N = 10
 
-# Width in seconds of the time buckets that split one callsign's history
-# into bounded pieces during sessionization (one UTC day).
-BUCKET_S = 86400
-
 # Histogram bin widths.
 SPEED_BIN_KTS = 20.0
 ALTITUDE_BIN_FT = 1000.0

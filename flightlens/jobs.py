@@ -37,6 +37,11 @@ def _flights(spark, data_dir) -> DataFrame:
     return sessions.bubble_flights(_positions(spark, data_dir))
 
 
+def _counted(spark, data_dir) -> DataFrame:
+    """Bubble flights without speed and altitude, for reports that only count."""
+    return sessions.bubble_flights(_positions(spark, data_dir), fields=("id",))
+
+
 # ---- position filters and enrichments -------------------------------------
 
 def bubble_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +133,7 @@ def incremental_daily_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bubble flights per UTC day of their last point."""
-    return reports.daily_counts(_flights(spark, data_dir))
+    return reports.daily_counts(_counted(spark, data_dir))
 
 
 def daily_counts_range(spark: SparkSession, data_dir: str, start_day: str = "2025-03-10",
@@ -139,18 +144,18 @@ def daily_counts_range(spark: SparkSession, data_dir: str, start_day: str = "202
 
 def flight_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: flights and the ascending list of their last-point times."""
-    return reports.flight_timeline(_flights(spark, data_dir))
+    return reports.flight_timeline(_counted(spark, data_dir))
 
 
 def daily_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total flights, active days and exact median of flights per day."""
     return reports.daily_distribution(
-        reports.daily_counts(_flights(spark, data_dir)))
+        reports.daily_counts(_counted(spark, data_dir)))
 
 
 def peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest day by bubble flights (earliest on a tie)."""
-    return reports.peak_day(reports.daily_counts(_flights(spark, data_dir)))
+    return reports.peak_day(reports.daily_counts(_counted(spark, data_dir)))
 
 
 def observation_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,27 +166,27 @@ def observation_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row traffic summary."""
     positions = _positions(spark, data_dir)
-    return reports.traffic_summary(sessions.bubble_flights(positions), positions)
+    return reports.traffic_summary(sessions.bubble_flights(positions, fields=("id",)), positions)
 
 
 def hourly_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bubble flights per UTC weekday and hour."""
-    return reports.hourly_heatmap(_flights(spark, data_dir))
+    return reports.hourly_heatmap(_counted(spark, data_dir))
 
 
 def callsign_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bubble flights per callsign."""
-    return reports.callsign_counts(_flights(spark, data_dir))
+    return reports.callsign_counts(_counted(spark, data_dir))
 
 
 def callsign_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bubble flights per callsign and day."""
-    return reports.callsign_day_counts(_flights(spark, data_dir))
+    return reports.callsign_day_counts(_counted(spark, data_dir))
 
 
 def top_callsigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten callsigns with the most bubble flights."""
-    return reports.top_callsigns(_flights(spark, data_dir))
+    return reports.top_callsigns(_counted(spark, data_dir))
 
 
 def last10_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,12 +276,12 @@ def approx_daily_aircraft_hours(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_median_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median of bubble flights per active day."""
-    return approx.approx_median_per_day(reports.daily_counts(_flights(spark, data_dir)))
+    return approx.approx_median_per_day(reports.daily_counts(_counted(spark, data_dir)))
 
 
 def approx_top_callsigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten callsigns with the most bubble flights, with their counts."""
-    return approx.approx_top_callsigns(_flights(spark, data_dir))
+    return approx.approx_top_callsigns(_counted(spark, data_dir))
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

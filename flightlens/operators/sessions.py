@@ -6,26 +6,26 @@ flight).  Flights are numbered per callsign from 1 (``flight_seq``).
 
 Scale design
 ------------
-A plain ``Window.partitionBy("callsign")`` sends every report of a callsign
-to one task; one busy callsign (a helicopter that orbits all day) can hold a
-large share of all rows.  Here the work is split so no task ever holds more
-than one callsign-day:
-
-1. Reports collapse to one row per distinct (callsign, ts): reports that
-   share a time always share a flight.  This is a hash aggregation with
-   map-side combine, so repeated reports never cross the network twice.
-2. Each callsign's times are cut into buckets of ``bucket_s`` seconds (one
-   UTC day by default).  A window over (callsign, bucket) finds gaps inside
-   each bucket.
-3. One summary row per (callsign, bucket) carries its first and last time
-   and its count of inner flight starts.  A window over callsign runs on
-   these summaries only (at most one row per active day), linking each
-   bucket to the previous one and numbering flights across buckets.
-4. The summaries join back to the bucketed times to give every distinct
-   time its ``prev_ts``, start flag and ``flight_seq``.
-
-Aggregates that follow (last points, session bounds) group by
-(callsign, flight_seq) with partial aggregation, so no group is collected.
+A plain ``Window.partitionBy("callsign")`` over the reports sends every
+report of a callsign to one task, and one busy callsign (a helicopter that
+orbits all day) can hold a large share of all rows.  Instead:
+
+1. Each callsign's reports are cut into time buckets ``floor(ts / gap_s)``.
+   Two times in one bucket are less than ``gap_s`` apart, so a bucket never
+   contains a flight boundary: every report of a bucket belongs to the same
+   flight.
+2. One aggregation per (callsign, bucket) keeps the bucket's first and last
+   time, its report count and the fields of its latest report
+   (``max(struct(ts, id, ...))``).  It combines map-side, so neither a busy
+   callsign nor repeated reports move more than one row per task and bucket.
+3. A window over the bucket summaries of each callsign (ordered by bucket)
+   starts a new flight where the gap from the previous bucket's last time
+   exceeds ``gap_s``, and numbers flights with a running sum.  A callsign
+   has at most one summary row per active ``gap_s`` period, so this window
+   is bounded by the time span, not by the number of reports.
+4. Per-flight results aggregate the numbered buckets by
+   (callsign, flight_seq), with no further shuffle; per-report results join
+   the numbered buckets back on (callsign, bucket).
 """
 
 from pyspark.sql import DataFrame, Window
@@ -42,126 +42,115 @@ def flight_rows(positions: DataFrame) -> DataFrame:
     return with_callsign(positions).where(F.col("ts").isNotNull())
 
 
-def distinct_times(rows: DataFrame, fields=("id", "gs_kts", "alt_ft")) -> DataFrame:
-    """One row per (callsign, ts) with the count of reports, the smallest id,
-    and ``top``: the fields of the report with the largest id at that time.
+def _bucket(gap_s: int):
+    return F.floor(F.col("ts") / F.lit(int(gap_s))).cast("long")
 
-    ``max(struct(id, ...))`` is a declarative aggregate, so it combines
-    partially before the shuffle.
+
+def time_buckets(rows: DataFrame, gap_s: int = defaults.GAP_S, fields=("id",)) -> DataFrame:
+    """One row per (callsign, bucket): first_ts, last_ts, n (reports) and
+    ``last``, the struct (ts, id, fields...) of the bucket's latest report."""
+    fields = [f for f in dict.fromkeys(["id", *fields])]
+    return (rows.groupBy("callsign", _bucket(gap_s).alias("bucket"))
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+                 F.count(F.lit(1)).alias("n"),
+                 F.max(F.struct("ts", *fields)).alias("last")))
+
+
+def number_buckets(buckets: DataFrame, gap_s: int = defaults.GAP_S) -> DataFrame:
+    """Add ``prev_ts`` (the callsign's latest time before the bucket),
+    ``is_new_flight`` and ``flight_seq`` to bucket summaries."""
+    w = Window.partitionBy("callsign").orderBy("bucket")
+    head = (F.col("prev_ts").isNull()
+            | (F.col("first_ts") - F.col("prev_ts") > F.lit(int(gap_s))))
+    return (buckets.withColumn("prev_ts", F.lag("last_ts").over(w))
+            .withColumn("is_new_flight", F.when(head, 1).otherwise(0))
+            .withColumn("flight_seq", F.sum("is_new_flight").over(
+                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long")))
+
+
+def numbered_buckets(positions: DataFrame, gap_s: int = defaults.GAP_S, fields=("id",)) -> DataFrame:
+    """Bucket summaries of the flight rows, numbered into flights."""
+    return number_buckets(time_buckets(flight_rows(positions), gap_s, fields), gap_s)
+
+
+def sessionize(positions: DataFrame, gap_s: int = defaults.GAP_S) -> DataFrame:
+    """Every report with a callsign, with its ``flight_seq``.
+
+    The bucket numbers join back on (callsign, bucket), a key that spreads a
+    busy callsign over all its active periods.
     """
-    fields = list(dict.fromkeys(["id", *fields]))
-    return (rows.groupBy("callsign", "ts")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("min_id"),
-                 F.max(F.struct(*fields)).alias("top")))
-
-
-def number_times(times: DataFrame, gap_s: int = defaults.GAP_S,
-                 bucket_s: int = defaults.BUCKET_S) -> DataFrame:
-    """Given one row per (callsign, ts), add ``prev_ts`` (the callsign's
-    previous distinct time), ``is_new_flight`` (0/1) and ``flight_seq``."""
-    gap = F.lit(int(gap_s))
-    t = times.withColumn("bucket", F.floor(F.col("ts") / F.lit(int(bucket_s))))
-    w_in = Window.partitionBy("callsign", "bucket").orderBy("ts")
-    t = (t.withColumn("prev_in", F.lag("ts").over(w_in))
-         .withColumn("start_in", F.when(F.col("ts") - F.col("prev_in") > gap, 1).otherwise(0))
-         .withColumn("starts_before_in", F.sum("start_in").over(
-             w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    w_b = Window.partitionBy("callsign").orderBy("bucket")
-    buckets = (t.groupBy("callsign", "bucket")
-               .agg(F.min("ts").alias("b_first"), F.max("ts").alias("b_last"),
-                    F.sum("start_in").alias("b_inner"))
-               .withColumn("prev_b_last", F.lag("b_last").over(w_b))
-               .withColumn("b_head", F.when(F.col("prev_b_last").isNull(), 1)
-                           .when(F.col("b_first") - F.col("prev_b_last") > gap, 1).otherwise(0))
-               .withColumn("b_offset", F.coalesce(F.sum(F.col("b_head") + F.col("b_inner")).over(
-                   w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .select("callsign", "bucket", "prev_b_last", "b_head", "b_offset"))
-    first_in = F.col("prev_in").isNull()
-    return (t.join(buckets, ["callsign", "bucket"])
-            .withColumn("prev_ts", F.when(first_in, F.col("prev_b_last")).otherwise(F.col("prev_in")))
-            .withColumn("is_new_flight", F.when(first_in, F.col("b_head"))
-                        .otherwise(F.col("start_in")).cast("int"))
-            .withColumn("flight_seq", (F.col("b_offset") + F.col("b_head")
-                                       + F.col("starts_before_in")).cast("long"))
-            .drop("prev_in", "start_in", "starts_before_in", "prev_b_last", "b_head", "b_offset",
-                  "bucket"))
-
-
-def numbered_times(positions: DataFrame, gap_s: int = defaults.GAP_S,
-                   bucket_s: int = defaults.BUCKET_S, fields=("id", "gs_kts", "alt_ft")) -> DataFrame:
-    """Distinct (callsign, ts) of the flight rows, numbered into flights."""
-    return number_times(distinct_times(flight_rows(positions), fields), gap_s, bucket_s)
-
-
-def flag_gaps(positions: DataFrame, gap_s: int = defaults.GAP_S,
-              bucket_s: int = defaults.BUCKET_S) -> DataFrame:
+    rows = flight_rows(positions).withColumn("bucket", _bucket(gap_s))
+    numbers = numbered_buckets(positions, gap_s).select("callsign", "bucket", "flight_seq")
+    return rows.join(numbers, ["callsign", "bucket"]).drop("bucket")
+
+
+def flag_gaps(positions: DataFrame, gap_s: int = defaults.GAP_S) -> DataFrame:
     """Per report with a callsign: ``prev_ts``, the time of the callsign's
     previous report in (ts, id) order, and ``is_new_flight``.
 
     Reports tied on ts follow each other with a gap of 0, so only the first
-    of them (smallest id) can start a flight.
+    of them (smallest id) can start a flight, and only at the start of a
+    bucket.  Inside a bucket the previous time comes from a window over the
+    bucket's distinct times (fewer than ``gap_s`` of them).
     """
     rows = flight_rows(positions)
-    times = number_times(distinct_times(rows, ["id"]), gap_s, bucket_s)
+    times = (rows.groupBy("callsign", "ts").agg(F.min("id").alias("min_id"))
+             .withColumn("bucket", _bucket(gap_s)))
+    w = Window.partitionBy("callsign", "bucket").orderBy("ts")
+    times = times.withColumn("prev_in", F.lag("ts").over(w))
+    heads = numbered_buckets(positions, gap_s).select(
+        "callsign", "bucket", F.col("prev_ts").alias("prev_bucket_ts"), "is_new_flight")
+    times = (times.join(heads, ["callsign", "bucket"])
+             .select("callsign", "ts", "min_id",
+                     F.coalesce("prev_in", "prev_bucket_ts").alias("prev_time"),
+                     F.when(F.col("prev_in").isNull(), F.col("is_new_flight")).otherwise(0)
+                     .alias("time_new")))
     first = F.col("id") == F.col("min_id")
-    return (rows.select("id", "callsign", "ts")
-            .join(times.select("callsign", "ts", "min_id", "prev_ts", "is_new_flight"),
-                  ["callsign", "ts"])
+    return (rows.select("id", "callsign", "ts").join(times, ["callsign", "ts"])
             .select("id", "callsign", "ts",
-                    F.when(first, F.col("prev_ts")).otherwise(F.col("ts")).alias("prev_ts"),
-                    F.when(first, F.col("is_new_flight")).otherwise(F.lit(0)).cast("int")
+                    F.when(first, F.col("prev_time")).otherwise(F.col("ts")).alias("prev_ts"),
+                    F.when(first, F.col("time_new")).otherwise(F.lit(0)).cast("int")
                     .alias("is_new_flight")))
 
 
-def sessionize(positions: DataFrame, gap_s: int = defaults.GAP_S,
-               bucket_s: int = defaults.BUCKET_S) -> DataFrame:
-    """Every report with a callsign, with its ``flight_seq``.
-
-    The numbering runs on distinct times and joins back on (callsign, ts),
-    a key that spreads one busy callsign over many tasks.
-    """
-    rows = flight_rows(positions)
-    times = number_times(distinct_times(rows, ["id"]), gap_s, bucket_s)
-    return rows.join(times.select("callsign", "ts", "flight_seq"), ["callsign", "ts"])
-
-
-def flight_sessions(positions: DataFrame, gap_s: int = defaults.GAP_S,
-                    bucket_s: int = defaults.BUCKET_S) -> DataFrame:
+def flight_sessions(positions: DataFrame, gap_s: int = defaults.GAP_S) -> DataFrame:
     """One row per flight: first_ts, last_ts, points (reports, repeats
     included) and duration_s."""
-    times = numbered_times(positions, gap_s, bucket_s, ["id"])
-    return (times.groupBy("callsign", "flight_seq")
-            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+    return (numbered_buckets(positions, gap_s).groupBy("callsign", "flight_seq")
+            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
                  F.sum("n").alias("points"))
             .withColumn("duration_s", F.col("last_ts") - F.col("first_ts"))
             .select("callsign", "flight_seq", "first_ts", "last_ts", "points", "duration_s"))
 
 
-def last_points(positions: DataFrame, gap_s: int = defaults.GAP_S,
-                bucket_s: int = defaults.BUCKET_S, fields=_ROW_FIELDS) -> DataFrame:
+def flights_from_buckets(numbered: DataFrame, fields) -> DataFrame:
+    """The latest report of each flight from numbered bucket summaries."""
+    last = (numbered.groupBy("callsign", "flight_seq").agg(F.max("last").alias("last")))
+    return last.select("callsign", "flight_seq", F.col("last.id").alias("id"),
+                       F.col("last.ts").alias("ts"),
+                       *[F.col(f"last.{f}").alias(f) for f in fields if f != "id"])
+
+
+def last_points(positions: DataFrame, gap_s: int = defaults.GAP_S, fields=_ROW_FIELDS) -> DataFrame:
     """The latest report of every flight (greatest ts, then greatest id).
 
-    Columns: callsign, flight_seq, ts and the requested report fields, NULLs
-    kept (never filled from earlier reports).
+    Columns: callsign, flight_seq, id, ts and the requested report fields,
+    NULLs kept (never filled from earlier reports).
     """
-    fields = list(dict.fromkeys(["id", *fields]))
-    times = numbered_times(positions, gap_s, bucket_s, fields)
-    last = (times.groupBy("callsign", "flight_seq")
-            .agg(F.max(F.struct("ts", "top")).alias("last")))
-    return last.select("callsign", "flight_seq", F.col("last.top.id").alias("id"),
-                       F.col("last.ts").alias("ts"),
-                       *[F.col(f"last.top.{f}").alias(f) for f in fields if f != "id"])
+    fields = [f for f in dict.fromkeys(["id", *fields])]
+    return flights_from_buckets(numbered_buckets(positions, gap_s, fields), fields)
 
 
 def bubble_flights(positions: DataFrame, center_lat=defaults.CENTER_LAT,
                    center_lon=defaults.CENTER_LON, radius_km=defaults.BUBBLE_KM,
-                   gap_s: int = defaults.GAP_S, bucket_s: int = defaults.BUCKET_S) -> DataFrame:
+                   gap_s: int = defaults.GAP_S, fields=("id", "gs_kts", "alt_ft")) -> DataFrame:
     """The flights relation behind the dashboard.
 
     Reports with a callsign inside the bubble form flights (the fence
     applies before the split); each flight is represented by its last
-    point.  Columns: callsign, flight_seq, id, ts, gs_kts, alt_ft.
+    point.  Columns: callsign, flight_seq, id, ts and ``fields``
+    (gs_kts, alt_ft by default; reports that only count flights can ask for
+    fewer and shuffle less).
     """
     inside = within_bubble(flight_rows(positions), center_lat, center_lon, radius_km)
-    flights = last_points(inside, gap_s, bucket_s, ["id", "gs_kts", "alt_ft"])
-    return flights.select("callsign", "flight_seq", "id", "ts", "gs_kts", "alt_ft")
+    return last_points(inside, gap_s, list(fields))

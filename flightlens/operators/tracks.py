@@ -9,21 +9,19 @@ from flightlens.operators.reports import _ranked
 from flightlens.operators.sessions import flight_rows, flight_sessions, sessionize
 
 
-def latest_sessions(positions: DataFrame, n: int = defaults.TOP_N, gap_s: int = defaults.GAP_S,
-                    bucket_s: int = defaults.BUCKET_S, with_bounds: bool = False) -> DataFrame:
+def latest_sessions(positions: DataFrame, n: int = defaults.TOP_N, gap_s: int = defaults.GAP_S, with_bounds: bool = False) -> DataFrame:
     """The ``n`` flights with the greatest last_ts, ties by callsign.
 
     Columns: rank, callsign, flight_seq, last_ts (and first_ts with
     ``with_bounds``).
     """
-    sessions = flight_sessions(positions, gap_s, bucket_s)
+    sessions = flight_sessions(positions, gap_s)
     order = [F.col("last_ts").desc(), F.col("callsign").asc()]
     cols = ["rank", "callsign", "flight_seq", "last_ts"] + (["first_ts"] if with_bounds else [])
     return _ranked(sessions.select("callsign", "flight_seq", "first_ts", "last_ts"), order, n).select(*cols)
 
 
-def track_points(positions: DataFrame, n: int = defaults.TOP_N, gap_s: int = defaults.GAP_S,
-                 bucket_s: int = defaults.BUCKET_S) -> DataFrame:
+def track_points(positions: DataFrame, n: int = defaults.TOP_N, gap_s: int = defaults.GAP_S) -> DataFrame:
     """Every stored report of the ``n`` most recent flights, flat.
 
     A flight is the callsign's reports with ts between its first and last
@@ -31,7 +29,7 @@ def track_points(positions: DataFrame, n: int = defaults.TOP_N, gap_s: int = def
     broadcast and matched on callsign plus a time range; the positions side
     is never shuffled for the join.
     """
-    chosen = latest_sessions(positions, n, gap_s, bucket_s, with_bounds=True).select(
+    chosen = latest_sessions(positions, n, gap_s, with_bounds=True).select(
         F.col("callsign").alias("c_callsign"), "flight_seq", "first_ts", "last_ts")
     rows = flight_rows(positions).select("callsign", "id", "ts", "lat", "lon", "alt_ft")
     cond = ((F.col("callsign") == F.col("c_callsign")) & (F.col("ts") >= F.col("first_ts"))
@@ -40,15 +38,14 @@ def track_points(positions: DataFrame, n: int = defaults.TOP_N, gap_s: int = def
             .select("callsign", "flight_seq", "last_ts", "id", "ts", "lat", "lon", "alt_ft"))
 
 
-def recent_tracks(positions: DataFrame, n: int = defaults.TOP_N, gap_s: int = defaults.GAP_S,
-                  bucket_s: int = defaults.BUCKET_S) -> DataFrame:
+def recent_tracks(positions: DataFrame, n: int = defaults.TOP_N, gap_s: int = defaults.GAP_S) -> DataFrame:
     """Paths of the ``n`` most recent flights nested per callsign.
 
     One row per callsign: points lists its chosen flights newest first, each
     flight's reports ascending by (ts, id), as {ts (ISO), lat, lon, alt_ft}.
     ``track_rank`` orders callsigns by their newest flight, then callsign.
     """
-    pts = track_points(positions, n, gap_s, bucket_s)
+    pts = track_points(positions, n, gap_s)
     grouped = (pts.groupBy("callsign")
                .agg(F.max("last_ts").alias("newest"),
                     F.sort_array(F.collect_list(F.struct(
@@ -61,15 +58,14 @@ def recent_tracks(positions: DataFrame, n: int = defaults.TOP_N, gap_s: int = de
             .select(F.col("rank").alias("track_rank"), "callsign", points.alias("points")))
 
 
-def flight_tracks(positions: DataFrame, gap_s: int = defaults.GAP_S,
-                  bucket_s: int = defaults.BUCKET_S) -> DataFrame:
+def flight_tracks(positions: DataFrame, gap_s: int = defaults.GAP_S) -> DataFrame:
     """One row per flight with its full path ascending by (ts, id).
 
     The path is one array per flight, as the export format asks; a callsign
     that never pauses makes one long array.  ``sessionize`` gives the same
     data flat when rows must stay bounded.
     """
-    rows = sessionize(positions, gap_s, bucket_s)
+    rows = sessionize(positions, gap_s)
     return (rows.groupBy("callsign", "flight_seq")
             .agg(F.sort_array(F.collect_list(F.struct("ts", "id", "lat", "lon", "alt_ft")))
                  .alias("pts"))

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from flightlens import defaults
 from flightlens.operators.filters import within_bubble
-from flightlens.operators.sessions import distinct_times, flight_rows
+from flightlens.operators.sessions import flight_rows, number_buckets, time_buckets
 from flightlens.sources.storage import day_start
 
 _STATE = T.StructType([
@@ -65,17 +65,9 @@ def day_flights(positions: DataFrame, state: DataFrame, day: str, center_lat, ce
     lo = day_start(day)
     rows = positions.where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(lo + 86400)))
     inside = within_bubble(flight_rows(rows), center_lat, center_lon, radius_km)
-    # One callsign-day is at most 86,400 distinct times, so a window per
-    # callsign over one day's distinct times is bounded.
-    w = Window.partitionBy("callsign").orderBy("ts")
-    times = (distinct_times(inside).withColumn("prev", F.lag("ts").over(w))
-             .withColumn("new", F.when(F.col("prev").isNull()
-                                       | (F.col("ts") - F.col("prev") > F.lit(int(gap_s))), 1)
-                         .otherwise(0))
-             .withColumn("flight_seq", F.sum("new").over(
-                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    local = (times.groupBy("callsign", "flight_seq")
-             .agg(F.min("ts").alias("first_ts"), F.max(F.struct("ts", "top")).alias("last")))
+    numbered = number_buckets(time_buckets(inside, gap_s, ["id", "gs_kts", "alt_ft"]), gap_s)
+    local = (numbered.groupBy("callsign", "flight_seq")
+             .agg(F.min("first_ts").alias("first_ts"), F.max("last").alias("last")))
     prev = state.select("callsign", F.col("flights").alias("prev_flights"),
                         F.col("last.ts").alias("prev_last_ts"))
     carry = F.when((F.col("flight_seq") == 1)
@@ -88,8 +80,8 @@ def day_flights(positions: DataFrame, state: DataFrame, day: str, center_lat, ce
             .select("callsign", "flight_seq", "last", F.coalesce("prev_flights", F.lit(0)).alias("pf"),
                     first_carry.alias("carry"))
             .select("callsign", (F.col("flight_seq") + F.col("pf") - F.col("carry")).cast("long")
-                    .alias("flight_seq"), F.col("last.top.id").alias("id"), F.col("last.ts").alias("ts"),
-                    F.col("last.top.gs_kts").alias("gs_kts"), F.col("last.top.alt_ft").alias("alt_ft"))
+                    .alias("flight_seq"), F.col("last.id").alias("id"), F.col("last.ts").alias("ts"),
+                    F.col("last.gs_kts").alias("gs_kts"), F.col("last.alt_ft").alias("alt_ft"))
             .withColumn("day", F.lit(day)))
 
 

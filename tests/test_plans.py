@@ -31,4 +31,11 @@ def test_track_points_broadcasts_the_chosen_flights(spark, data_root):
 def test_column_pruning_reads_only_needed_columns(spark, data_root):
     df = jobs.daily_flight_counts(spark, f"{data_root}/sf0.001")
     text = plan_text(df)
-    assert "ReadSchema: struct<id:bigint,callsign:string,ts:bigint,lat:double,lon:double" in text
+    assert "ReadSchema: struct<id:bigint,callsign:string,ts:bigint,lat:double,lon:double>" in text
+
+
+def test_flights_scan_positions_once(spark, data_root):
+    text = plan_text(jobs.daily_flight_counts(spark, f"{data_root}/sf0.001"))
+    physical = text.split("\n\n")[0]
+    assert physical.count("Scan parquet") == 1
+    assert physical.count("Exchange") <= 4
