@@ -50,9 +50,9 @@ def refresh_dashboard(spark: SparkSession, positions: DataFrame, out_dir: str,
         storage.export_json(df, path)
         published.append((name, path))
     listing = spark.createDataFrame(published, "report string, path string")
-    counts = None
-    for name, path in published:
-        c = spark.read.text(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("report"), "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return listing.join(counts, "report").select("report", "path", F.col("rows").cast(T.LongType()))
+    # One pass over all published files counts every report's records.
+    lines = spark.read.text([path for _, path in published]).select(
+        F.regexp_extract(F.input_file_name(), r"/([^/]+)/[^/]+$", 1).alias("report"))
+    counts = lines.groupBy("report").agg(F.count(F.lit(1)).alias("rows"))
+    return (listing.join(counts, "report", "left")
+            .select("report", "path", F.coalesce("rows", F.lit(0)).cast(T.LongType()).alias("rows")))

@@ -49,3 +49,21 @@ def test_incremental_resume_equals_batch(spark, scratch, data_root):
     expected = sessions.bubble_flights(positions)
     assert rows_of(incremental.read_flights(spark, out)) == rows_of(expected)
     assert schema.FLIGHTS.fieldNames() == incremental.read_flights(spark, out).columns
+
+
+def test_export_json_writes_nulls(spark, scratch):
+    df = spark.createDataFrame([("AAA", None)], "callsign string, gs_kts double")
+    storage.export_json(df, f"{scratch}/out")
+    text = "".join(r.value for r in spark.read.text(f"{scratch}/out").collect())
+    assert '"gs_kts":null' in text
+
+
+def test_dashboard_counts_match_reports(spark, data_root, scratch):
+    from flightlens.plans import dashboard
+    positions = read_positions(spark, table_path(f"{data_root}/sf0.001", "positions"))
+    published = {r.report: r.rows for r in dashboard.refresh_dashboard(spark, positions, f"{scratch}/d").collect()}
+    flights = sessions.bubble_flights(positions)
+    expected = dashboard.dashboard_reports(flights, positions)
+    assert set(published) == set(expected)
+    for name, df in expected.items():
+        assert published[name] == df.count(), name
