@@ -220,6 +220,13 @@ def altitude_histogram(spark: SparkSession, data_dir: str,
     return histograms.histogram(filters.flight_altitudes(_flights(spark, data_dir)), "alt_ft", width)
 
 
+def flight_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: bubble flights ended and their shortest, median and longest
+    time in view."""
+    inside = filters.within_bubble(_positions(spark, data_dir))
+    return reports.flight_durations(sessions.flight_sessions(inside))
+
+
 def latest_raw_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most recent stored reports, unfiltered."""
     return reports.latest_positions(_positions(spark, data_dir))

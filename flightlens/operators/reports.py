@@ -142,3 +142,17 @@ def daily_aircraft_hours(positions: DataFrame) -> DataFrame:
              .agg(F.lit(1).alias("one")))
     return (pairs.groupBy("day")
             .agg(F.count("icao").alias("flights")).orderBy("day"))
+
+
+def flight_durations(sessions: DataFrame) -> DataFrame:
+    """Per UTC day of the flights' last report: how many flights ended and
+    the shortest, median and longest time in view (last minus first report).
+
+    Takes flight sessions (callsign, flight_seq, first_ts, last_ts, ...).
+    """
+    return (sessions.groupBy(utc_day("last_ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("flights"),
+                 F.min("duration_s").alias("min_duration_s"),
+                 F.median("duration_s").cast("double").alias("median_duration_s"),
+                 F.max("duration_s").alias("max_duration_s"))
+            .orderBy("day"))

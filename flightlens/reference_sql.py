@@ -120,6 +120,14 @@ SPEED_HISTOGRAM = (f"{_BUBBLE_FLIGHTS_CTE} SELECT CAST(floor(gs_kts / 20.0) * 20
                    " count(*) AS flights FROM flights WHERE gs_kts IS NOT NULL GROUP BY 1")
 ALTITUDE_HISTOGRAM = (f"{_BUBBLE_FLIGHTS_CTE} SELECT CAST(floor(alt_ft / 1000.0) * 1000.0 AS DOUBLE) AS bin_lo,"
                       " count(*) AS flights FROM flights WHERE alt_ft IS NOT NULL GROUP BY 1")
+FLIGHT_DURATIONS = f"""WITH b AS (
+  {_WITH_CALLSIGN} AND {_DIST} <= 7.5
+), {_SEGMENTED.format(src="b").strip()}, sessions AS (
+  SELECT callsign, flight_seq, max(ts) AS ts, max(ts) - min(ts) AS duration_s FROM s GROUP BY 1, 2
+)
+SELECT {_DAY} AS day, count(*) AS flights, min(duration_s) AS min_duration_s,
+       CAST(median(duration_s) AS DOUBLE) AS median_duration_s, max(duration_s) AS max_duration_s
+FROM sessions GROUP BY 1"""
 LATEST_RAW_POSITIONS = (f"SELECT CAST(row_number() OVER (ORDER BY ts DESC, id DESC) AS INTEGER) AS rank,"
                         f" {_ISO} AS ts, callsign, gs_kts, alt_ft FROM positions"
                         " ORDER BY positions.ts DESC, id DESC LIMIT 10")
