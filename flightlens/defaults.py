@@ -1,6 +1,6 @@
 """Default parameters of the receiver site and the flight reports.
 
-These are the settings of the original collector and dashboard; every
+These are the settings of the receiver site the dashboard serves; every
 operator takes them as keyword arguments so other sites can reuse the code.
 """
 
