@@ -82,8 +82,11 @@ def merge_positions(spark: SparkSession, batch: DataFrame, path: str) -> DataFra
         days = batch.select("day").distinct()
         stored = stored.join(days, "day", "left_semi")
         batch = batch.join(stored, ["day", "id"], "left_anti")
-    # Cut the lineage before writing into the table the anti-join read.
-    new_rows = batch.checkpoint(eager=True)
+    # Stage the new rows in the shared output folder before appending, so
+    # the append never reads the table it writes.
+    staged = new_output_dir(spark, "merge_staging")
+    batch.write.mode("errorifexists").parquet(staged)
+    new_rows = spark.read.schema(batch.schema).parquet(staged)
     write_by_day(new_rows, path, mode="append")
     return new_rows
 
