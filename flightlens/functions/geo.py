@@ -9,12 +9,15 @@ from flightlens import defaults
 
 
 def haversine_km(lat, lon, center_lat=defaults.CENTER_LAT, center_lon=defaults.CENTER_LON,
-                 earth_radius_km=defaults.EARTH_RADIUS_KM) -> Column:
+                 earth_radius_km=defaults.EARTH_RADIUS_KM, keep_nan: bool = True) -> Column:
     """Haversine distance in km from the centre to (lat, lon).
 
     a = sin²(Δφ/2) + cos φ1 · cos φ2 · sin²(Δλ/2) and d = 2R · asin(√min(a, 1)).
-    NULL coordinates give NULL and NaN gives NaN; the clamp keeps rounding
-    from pushing ``a`` above one.
+    NULL coordinates give NULL; the clamp keeps rounding from pushing ``a``
+    above one.  With ``keep_nan`` a NaN coordinate gives NaN; without it the
+    cheaper ``least(a, 1)`` is used, which maps NaN to half the Earth's
+    circumference (Spark orders NaN above every number), still outside any
+    smaller fence.
     """
     lat = F.col(lat) if isinstance(lat, str) else lat
     lon = F.col(lon) if isinstance(lon, str) else lon
@@ -23,7 +26,10 @@ def haversine_km(lat, lon, center_lat=defaults.CENTER_LAT, center_lon=defaults.C
     a = (F.pow(F.sin(dphi / 2), 2)
          + F.lit(math.cos(math.radians(center_lat))) * F.cos(F.radians(lat))
          * F.pow(F.sin(dlam / 2), 2))
-    clamped = F.when(F.isnan(a), a).when(a > 1.0, F.lit(1.0)).otherwise(a)
+    if keep_nan:
+        clamped = F.when(F.isnan(a), a).when(a > 1.0, F.lit(1.0)).otherwise(a)
+    else:
+        clamped = F.least(a, F.lit(1.0))
     return F.lit(2.0 * earth_radius_km) * F.asin(F.sqrt(clamped))
 
 
@@ -57,8 +63,8 @@ def within_radius(lat, lon, center_lat=defaults.CENTER_LAT, center_lon=defaults.
     NULL or NaN coordinates are never inside.  With ``prune`` the exact test
     is preceded by :func:`bounding_box`, which never changes the result.
     """
-    d = haversine_km(lat, lon, center_lat, center_lon)
-    exact = F.coalesce(d <= F.lit(float(radius_km)), F.lit(False)) & ~F.isnan(d)
+    d = haversine_km(lat, lon, center_lat, center_lon, keep_nan=False)
+    exact = F.coalesce(d <= F.lit(float(radius_km)), F.lit(False))
     if prune:
         return bounding_box(lat, lon, center_lat, center_lon, radius_km) & exact
     return exact

@@ -120,3 +120,12 @@ def test_flag_gaps_on_ties(positions):
     assert got[11] == (None, 1)
     assert got[12] == (T0 + 518400, 0)
     assert got[2] == (T0, 0) and got[3] == (T0 + 3600, 1)
+
+
+def test_nan_and_null_coordinates_are_outside(spark):
+    rows = [(1, "x", "NNN", T0, float("nan"), LON, 1.0, 1.0), (2, "x", "NNN", T0, C, float("nan"), 1.0, 1.0),
+            (3, "x", "NNN", T0, C, LON, 1.0, 1.0)]
+    inside = filters.within_bubble(positions_frame(spark, rows))
+    assert [r.id for r in inside.collect()] == [3]
+    d = {r.id: r.distance_km for r in filters.with_distance(positions_frame(spark, rows)).collect()}
+    assert d[1] != d[1] and d[2] != d[2] and d[3] == 0.0
