@@ -157,6 +157,11 @@ def _verified(docs: DataFrame, pairs: DataFrame, doc_id: str, text: str, n: int,
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
+def _shared(tokens: DataFrame, key: str) -> DataFrame:
+    """Keys with more than one member."""
+    return tokens.groupBy(key).agg(F.count("*").alias("members")).where("members > 1").select(key)
+
+
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = N,
                       percent: int = PERCENT) -> DataFrame:
     """(``doc_id``, n_shingles, component_id) for every row of ``docs``.
@@ -174,17 +179,21 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     sets = (profiles.where("n_shingles > 0 and __id is not null").groupBy("set_key")
             .agg(F.min("__id").alias("id"), F.count("*").alias("copies")))
     first = profiles.join(sets.select(F.col("id").alias("__id")), "__id", "left_semi")
-    tokens = first.select("__id", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("members")).where("members > 1").select("token")
-    tokens = (tokens.join(shared, "token").join(first.select("__id", "signature"), "__id")
-              .withColumnRenamed("__id", "id").checkpoint())
-
-    # each member of a token's group against the first of about its size
+    # size and place travel in one number; most tokens have one member and end here
+    tokens = first.select("__id", F.posexplode("prefix").alias("place", "token"), F.col("n_shingles").alias("n"))
+    tokens = tokens.select("token", F.col("__id").alias("id"), F.shiftleft("n", 32).bitwiseOR(F.col("place")).alias("at"))
+    tokens = tokens.join(_shared(tokens, "token"), "token").withColumn("n", F.shiftright("at", 32))
+    # linked sets differ in size by less than the step between bands, so they meet in their own band or the next
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
-    members = tokens.withColumn("band", band)
-    heads = members.groupBy("token", "band").agg(F.min_by(F.struct("id", "n", "place", "signature"), "id").alias("h"))
-    heads = heads.select("token", "band", "h.*")
-    pairs = (members.alias("x").join(heads.alias("y"), ["token", "band"])
+    tokens = tokens.select("id", "n", F.col("at").bitwiseAND(F.lit((1 << 32) - 1)).alias("place"),
+                           F.explode(F.array(F.xxhash64("token", band), F.xxhash64("token", band + 1))).alias("token"))
+    tokens = (tokens.join(_shared(tokens, "token"), "token")
+              .join(first.select(F.col("__id").alias("id"), "signature"), "id").checkpoint())
+
+    # each member of a token's group against one of them
+    heads = tokens.groupBy("token").agg(F.min_by(F.struct("id", "n", "place", "signature"), "id").alias("h"))
+    heads = heads.select("token", "h.*")
+    pairs = (tokens.alias("x").join(heads.alias("y"), "token")
              .where((F.col("x.id") != F.col("y.id")) & _may_link(percent))
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().checkpoint())
     links = _verified(docs, pairs, "__id", "__text", n, percent, common).checkpoint()
@@ -192,7 +201,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     # what is still apart: those outside a group's largest component against all others
     found = connected_components(links)
     placed = (tokens.join(found.withColumnRenamed("node", "id"), "id", "left")
-              .withColumn("component", F.coalesce("component", "id")).checkpoint())
+              .withColumn("component", F.coalesce("component", "id")))
     main = (placed.groupBy("token", "component").count().groupBy("token")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").drop("parts"))
