@@ -378,3 +378,18 @@ def store_positions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     out = storage.new_output_dir(spark, "positions_by_day")
     storage.write_by_day(_positions(spark, data_dir), out, mode="errorifexists")
     return storage.read_by_day(spark, out)
+
+
+def quiet_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of over an hour without any stored report."""
+    return reports.quiet_periods(_positions(spark, data_dir))
+
+
+def busiest_hours_by_callsign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per callsign, the hours of day with the most bubble flights."""
+    return reports.busiest_hours(_counted(spark, data_dir))
+
+
+def aircraft_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per aircraft ever received."""
+    return reports.aircraft_log(_positions(spark, data_dir))

@@ -156,3 +156,32 @@ def flight_durations(sessions: DataFrame) -> DataFrame:
                  F.median("duration_s").cast("double").alias("median_duration_s"),
                  F.max("duration_s").alias("max_duration_s"))
             .orderBy("day"))
+
+
+def quiet_periods(positions: DataFrame, threshold_s: int = defaults.GAP_S) -> DataFrame:
+    """Stretches of more than ``threshold_s`` seconds without any report.
+
+    Reports of one time bucket are never that far apart, so only each bucket's
+    first and last time are compared: one row per hour of history at most.
+    """
+    buckets = (positions.groupBy(F.floor(F.col("ts") / int(threshold_s)).alias("bucket"))
+               .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    before = F.lag("last_ts").over(Window.orderBy("bucket"))
+    return (buckets.select(before.alias("from_ts"), F.col("first_ts").alias("to_ts"))
+            .withColumn("quiet_s", F.col("to_ts") - F.col("from_ts")).where(F.col("quiet_s") > int(threshold_s)))
+
+
+def busiest_hours(flights: DataFrame) -> DataFrame:
+    """Per callsign, the UTC hours of day with the most flights; ties all appear."""
+    counts = flights.groupBy("callsign", utc_hour("ts").alias("hour")).agg(F.count("*").alias("flights"))
+    most = F.max("flights").over(Window.partitionBy("callsign"))
+    return counts.withColumn("most", most).where("flights = most").drop("most")
+
+
+def aircraft_log(positions: DataFrame) -> DataFrame:
+    """Per aircraft address: first and last report, active days and callsigns."""
+    callsign = F.when(F.col("callsign") != "", F.col("callsign"))
+    return (positions.where(F.col("icao").isNotNull()).groupBy("icao")
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+                 F.size(F.collect_set(F.floor(F.col("ts") / 86400))).cast("long").alias("days"),
+                 F.sort_array(F.collect_set(callsign)).alias("callsigns")))

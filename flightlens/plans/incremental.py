@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from flightlens import defaults
 from flightlens.operators.filters import within_bubble
 from flightlens.operators.sessions import flight_rows, number_buckets, time_buckets
+from flightlens.sources.paths import exists
 from flightlens.sources.storage import day_start
 
 _STATE = T.StructType([
@@ -48,10 +49,9 @@ _FLIGHTS = T.StructType([
 
 
 def _read(spark, path, sch):
-    try:
-        return spark.read.schema(sch).parquet(path)
-    except Exception:
+    if not exists(spark, path):
         return spark.createDataFrame([], sch)
+    return spark.read.schema(sch).parquet(path)
 
 
 def completed_days(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -186,3 +186,12 @@ DROP_UNLOCATED_REPORTS = f"{_REPORTS_CTE} SELECT * FROM num WHERE lat IS NOT NUL
 NORMALIZE_REPORTS = (f"{_REPORTS_CTE} SELECT ac_index, icao,"
                      f" coalesce(regexp_replace(flight, '^{_WS}+|{_WS}+$', '', 'g'), '') AS callsign,"
                      " fetched_at AS ts, lat, lon, alt_baro AS alt_ft, gs AS gs_kts FROM num")
+
+QUIET_PERIODS = """SELECT prev AS from_ts, ts AS to_ts, ts - prev AS quiet_s
+FROM (SELECT ts, lag(ts) OVER (ORDER BY ts) AS prev FROM (SELECT DISTINCT ts FROM positions)) WHERE ts - prev > 3600"""
+BUSIEST_HOURS_BY_CALLSIGN = f"""WITH f AS ({BUBBLE_FLIGHTS}),
+c AS (SELECT callsign, ((ts % 86400) // 3600)::INT AS hour, count(*) AS flights FROM f GROUP BY 1, 2)
+SELECT callsign, hour, flights FROM c QUALIFY flights = max(flights) OVER (PARTITION BY callsign)"""
+AIRCRAFT_LOG = """SELECT icao, min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT ts // 86400) AS days,
+list_sort(coalesce(list(DISTINCT callsign) FILTER (callsign <> ''), [])) AS callsigns
+FROM positions WHERE icao IS NOT NULL GROUP BY icao"""

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from flightlens import schema
 from flightlens.functions.times import utc_day
+from flightlens.sources.paths import exists
 
 OUTPUT_DIR_CONF = "spark.flightlens.outputDir"
 
@@ -43,11 +44,12 @@ def with_day(df: DataFrame, ts: str = "ts") -> DataFrame:
 def write_by_day(df: DataFrame, path: str, mode: str = "append") -> None:
     """Write a table partitioned by the UTC day of ``ts``.
 
-    Partition values are the day strings, so readers that filter on ``day``
-    (or on ``ts`` through :func:`day_range_filter`) touch only those days.
+    Rows are gathered by day first, so a day has few files however many tasks
+    hold some of it; a large day is still split.  Readers that filter on
+    ``day`` touch only those days.
     """
     out = df if "day" in df.columns else with_day(df)
-    out.write.mode(mode).partitionBy("day").parquet(path)
+    out.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(path)
 
 
 def read_by_day(spark: SparkSession, path: str, table_schema=schema.POSITIONS) -> DataFrame:
@@ -67,21 +69,13 @@ def append_positions(batch: DataFrame, path: str) -> None:
 def merge_positions(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     """Replay-safe load: append only batch rows whose id is not stored yet.
 
-    Ids are stable per snapshot and array position, and a snapshot's reports
-    share its day, so the anti-join is on (day, id): both sides shuffle on
-    that key and the stored side is pruned to the batch's days.  Within the
-    batch, one row per id is kept.  Returns the rows that were appended.
+    Rows match on ``id`` alone, whatever day they are stored under; only that
+    column of the stored table is read.  Within the batch, one row per id is
+    kept.  Returns the rows that were appended.
     """
-    batch = with_day(batch.select(*schema.POSITION_COLUMNS)).dropDuplicates(["day", "id"])
-    try:
-        stored = read_by_day(spark, path).select("day", "id")
-        has_table = True
-    except Exception:
-        has_table = False
-    if has_table:
-        days = batch.select("day").distinct()
-        stored = stored.join(days, "day", "left_semi")
-        batch = batch.join(stored, ["day", "id"], "left_anti")
+    batch = with_day(batch.select(*schema.POSITION_COLUMNS)).dropDuplicates(["id"])
+    if exists(spark, path):
+        batch = batch.join(read_by_day(spark, path).select("id"), "id", "left_anti")
     # Stage the new rows in the shared output folder before appending, so
     # the append never reads the table it writes.
     staged = new_output_dir(spark, "merge_staging")

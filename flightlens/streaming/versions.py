@@ -3,14 +3,14 @@
 Each micro-batch writes the full, small result of a report into a new
 folder ``v=<batch id>/attempt=<unique id>``.  A replayed batch writes a
 second attempt with the same content; folders are never overwritten or
-removed.  Readers take the highest version and one attempt of it.
+removed.  Readers open one finished attempt of the highest version.
 """
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from flightlens.sources.paths import finished_writes
 
 
 def version_path(out: str, batch_id: int) -> str:
@@ -21,33 +21,18 @@ def write_version(df: DataFrame, out: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(version_path(out, batch_id))
 
 
-def _one_attempt(df: DataFrame) -> DataFrame:
-    first = df.agg(F.min("attempt").alias("attempt"))
-    return df.join(first, "attempt", "left_semi").drop("attempt")
+def _read(spark: SparkSession, finished: list[str], table_schema) -> DataFrame:
+    """The last of the finished attempts; all attempts at a version are equal."""
+    if not finished:
+        return spark.createDataFrame([], table_schema)
+    return spark.read.schema(table_schema).parquet(finished[-1])
 
 
 def read_version(spark: SparkSession, out: str, batch_id: int, table_schema) -> DataFrame:
     """The result written for ``batch_id`` (empty if none)."""
-    path = f"{out}/v={int(batch_id):012d}"
-    try:
-        df = spark.read.schema(_with_attempt(table_schema)).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], table_schema)
-    return _one_attempt(df)
-
-
-def _with_attempt(table_schema):
-    return T.StructType(list(table_schema.fields) + [T.StructField("attempt", T.StringType())])
+    return _read(spark, finished_writes(spark, f"{out}/v={int(batch_id):012d}/attempt=*"), table_schema)
 
 
 def read_latest(spark: SparkSession, out: str, table_schema) -> DataFrame:
-    """The result of the highest version written so far."""
-    full = T.StructType(list(table_schema.fields) + [T.StructField("v", T.LongType()),
-                                                      T.StructField("attempt", T.StringType())])
-    try:
-        df = spark.read.schema(full).parquet(out)
-    except Exception:
-        return spark.createDataFrame([], table_schema)
-    top = df.agg(F.max("v").alias("v"))
-    latest = df.join(top, "v", "left_semi").drop("v")
-    return _one_attempt(latest)
+    """The result of the highest version that was written to its end."""
+    return _read(spark, finished_writes(spark, f"{out}/v=*/attempt=*"), table_schema)
