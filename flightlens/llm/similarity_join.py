@@ -178,11 +178,11 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     profiles = _profiles(docs, "__text", n, percent, common, ["__id"]).checkpoint()
     sets = (profiles.where("n_shingles > 0 and __id is not null").groupBy("set_key")
             .agg(F.min("__id").alias("id"), F.count("*").alias("copies")))
-    first = profiles.join(sets.select(F.col("id").alias("__id")), "__id", "left_semi")
+    first = profiles.join(sets.select(F.col("id").alias("__id")), "__id", "left_semi").drop("set_key").checkpoint()
     # size and place travel in one number; most tokens have one member and end here
     tokens = first.select("__id", F.posexplode("prefix").alias("place", "token"), F.col("n_shingles").alias("n"))
     tokens = tokens.select("token", F.col("__id").alias("id"), F.shiftleft("n", 32).bitwiseOR(F.col("place")).alias("at"))
-    tokens = tokens.join(_shared(tokens, "token"), "token").withColumn("n", F.shiftright("at", 32))
+    tokens = tokens.join(_shared(tokens, "token"), "token").checkpoint().withColumn("n", F.shiftright("at", 32))
     # linked sets differ in size by less than the step between bands, so they meet in their own band or the next
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
     tokens = tokens.select("id", "n", F.col("at").bitwiseAND(F.lit((1 << 32) - 1)).alias("place"),
