@@ -158,8 +158,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, doc_id: str, text: str, n: int,
 
 
 def _shared(tokens: DataFrame, key: str) -> DataFrame:
-    """Keys with more than one member."""
-    return tokens.groupBy(key).agg(F.count("*").alias("members")).where("members > 1").select(key)
+    """Keys with more than one member, and how many they have."""
+    return tokens.groupBy(key).agg(F.count("*").alias("members")).where("members > 1")
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = N,
@@ -182,7 +182,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     # size and place travel in one number; most tokens have one member and end here
     tokens = first.select("__id", F.posexplode("prefix").alias("place", "token"), F.col("n_shingles").alias("n"))
     tokens = tokens.select("token", F.col("__id").alias("id"), F.shiftleft("n", 32).bitwiseOR(F.col("place")).alias("at"))
-    tokens = tokens.join(_shared(tokens, "token"), "token").checkpoint().withColumn("n", F.shiftright("at", 32))
+    tokens = tokens.join(_shared(tokens, "token").drop("members"), "token").checkpoint().withColumn("n", F.shiftright("at", 32))
     # linked sets differ in size by less than the step between bands, so they meet in their own band or the next
     band = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
     tokens = tokens.select("id", "n", F.col("at").bitwiseAND(F.lit((1 << 32) - 1)).alias("place"),
@@ -198,14 +198,15 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().checkpoint())
     links = _verified(docs, pairs, "__id", "__text", n, percent, common).checkpoint()
 
-    # what is still apart: those outside a group's largest component against all others
+    # what is still apart: those outside a group's largest component against all
+    # others; a group of two has had its only pair
     found = connected_components(links)
-    placed = (tokens.join(found.withColumnRenamed("node", "id"), "id", "left")
-              .withColumn("component", F.coalesce("component", "id")))
+    placed = (tokens.where("members > 2").join(found.withColumnRenamed("node", "id"), "id", "left")
+              .withColumn("component", F.coalesce("component", "id")).checkpoint())
     main = (placed.groupBy("token", "component").count().groupBy("token")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
             .where("parts > 1").drop("parts"))
-    placed = placed.join(main, "token")
+    placed = placed.join(main, "token").checkpoint()
     pairs = (placed.where("component <> main").alias("x").join(placed.alias("y"), "token")
              .where((F.col("x.component") != F.col("y.component"))
                     & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
