@@ -64,7 +64,8 @@ def forward(m: dict[str, np.ndarray], inputs: np.ndarray):
     weight /= np.maximum(weight.sum(axis=2, keepdims=True), 1e-20)
     hidden = np.concatenate((last, weight @ v), axis=2)
     logits = hidden.reshape(-1, hidden.shape[2]) @ m["out"] + m["bias"]
-    logits -= logits.max(axis=1, keepdims=True)
+    if logits.size and max(logits.max(), -logits.min()) > 60:  # beyond this, exp would leave float32
+        logits -= logits.max(axis=1, keepdims=True)
     return logits, (x, q, k, v, weight, hidden)
 
 
@@ -72,7 +73,7 @@ def log10_probability(m: dict[str, np.ndarray], inputs: np.ndarray, targets: np.
     """log10 probability of every target; 0 for padding."""
     logits, _ = forward(m, inputs)
     flat = targets.ravel()
-    own = logits[np.arange(len(flat)), np.maximum(flat, 0)] - np.log(np.exp(logits).sum(axis=1))
+    own = logits[np.arange(len(flat)), np.maximum(flat, 0)] - np.log(np.exp(logits) @ np.ones(logits.shape[1], np.float32))
     return np.where(flat >= 0, own / np.log(10), 0).reshape(targets.shape)
 
 
