@@ -129,31 +129,32 @@ def _may_link(percent: int) -> Column:
             & (differ <= both - 2 * least))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, doc_id: str, text: str, n: int, percent: int, common) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the threshold."""
-    wanted = pairs.select(F.col("a").alias("__id")).union(pairs.select("b")).distinct()
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    chosen = docs.select(F.col(doc_id).alias("__id"), F.col(text).alias("__text")).join(wanted, "__id", "left_semi")
+def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``__id`` is among ``ids``."""
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "__id", "left_semi")
 
-    def start():
-        return lambda texts: [[s.tobytes() for s in _ordered_sets(texts, n, common.value)]]
 
-    sets = map_texts(chosen, T.StructType([T.StructField("tokens", T.BinaryType())]), start, "__text", ["__id"])
+def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets reach the threshold. Compressed texts
+    travel to the pairs: they take a fraction of the space of their sets."""
+    chosen = _only(docs, pairs.select(F.col("a").alias("__id")).union(pairs.select("b")).distinct())
+    packed = map_texts(chosen, T.StructType([T.StructField("packed", T.BinaryType())]),
+                       lambda: lambda texts: [[zlib.compress(t, 6) for t in texts]], "__text", ["__id"]).checkpoint()
 
     def compare(batches):
         for batch in batches:
             left, right = (batch.column(i).to_pylist() for i in (2, 3))
-            good = []
+            good, last = [], (None, None)
             for x, y in zip(left, right):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                shared = len(x) + len(y) - len(np.union1d(x, y))
-                good.append(100 * shared >= percent * (len(x) + len(y) - shared))
+                if last[0] != y:
+                    last = y, np.unique(_shingles([zlib.decompress(y)], n)[0])
+                own = np.unique(_shingles([zlib.decompress(x)], n)[0])
+                every = len(np.union1d(own, last[1]))
+                good.append(100 * (len(own) + len(last[1]) - every) >= percent * every)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    sets = sets.checkpoint()
-    return (pairs.join(sets.select(F.col("__id").alias("a"), F.col("tokens").alias("x")), "a")
-            .join(sets.select(F.col("__id").alias("b"), F.col("tokens").alias("y")), "b")
+    return (pairs.join(packed.select(F.col("__id").alias("a"), F.col("packed").alias("x")), "a")
+            .join(packed.select(F.col("__id").alias("b"), F.col("packed").alias("y")), "b")
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
@@ -178,7 +179,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     profiles = _profiles(docs, "__text", n, percent, common, ["__id"]).checkpoint()
     sets = (profiles.where("n_shingles > 0 and __id is not null").groupBy("set_key")
             .agg(F.min("__id").alias("id"), F.count("*").alias("copies")))
-    first = profiles.join(sets.select(F.col("id").alias("__id")), "__id", "left_semi").drop("set_key").checkpoint()
+    first = _only(profiles, sets.select(F.col("id").alias("__id"))).drop("set_key").checkpoint()
     # size and place travel in one number; most tokens have one member and end here
     tokens = first.select("__id", F.posexplode("prefix").alias("place", "token"), F.col("n_shingles").alias("n"))
     tokens = tokens.select("token", F.col("__id").alias("id"), F.shiftleft("n", 32).bitwiseOR(F.col("place")).alias("at"))
@@ -196,7 +197,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     pairs = (tokens.alias("x").join(heads.alias("y"), "token")
              .where((F.col("x.id") != F.col("y.id")) & _may_link(percent))
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().checkpoint())
-    links = _verified(docs, pairs, "__id", "__text", n, percent, common).checkpoint()
+    links = _verified(docs, pairs, n, percent).checkpoint()
 
     # what is still apart: those outside a group's largest component against all
     # others; a group of two has had its only pair
@@ -212,7 +213,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                     & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
                     & _may_link(percent))
              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct().checkpoint())
-    links = links.union(_verified(docs, pairs, "__id", "__text", n, percent, common))
+    links = links.union(_verified(docs, pairs, n, percent))
     found = connected_components(links)
 
     named = sets.join(found, sets.id == found.node, "left").select(
