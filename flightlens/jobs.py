@@ -380,6 +380,28 @@ def store_positions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_by_day(spark, out)
 
 
+def deduplicate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history rewritten with every report kept once."""
+    out = storage.new_output_dir(spark, "distinct_positions")
+    storage.write_by_day(validation.deduplicate_positions(_positions(spark, data_dir)), out, mode="errorifexists")
+    return storage.read_by_day(spark, out).drop("day")
+
+
+def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, how many snapshots and reports were stored or lost, and why."""
+    return validation.ingest_audit(_snapshots(spark, data_dir), *_fence(spark, data_dir, defaults.FENCE_CAPTURE))
+
+
+def closest_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, how near and how high each bubble flight passed the receiver."""
+    return sessions.closest_passes(_positions(spark, data_dir))
+
+
+def flight_density_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights over each map cell of 0.01 degrees."""
+    return sessions.flight_density(_positions(spark, data_dir))
+
+
 def quiet_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of over an hour without any stored report."""
     return reports.quiet_periods(_positions(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flightlens import defaults
 from flightlens.functions.times import utc_day, utc_hour
+from flightlens.operators.reports import _ranked
 
 
 def approx_quantiles(values: DataFrame, column: str, quantiles=defaults.QUANTILES,
@@ -50,15 +51,16 @@ def approx_daily_aircraft_hours(positions: DataFrame, rsd: float = 0.01) -> Data
             .orderBy("day"))
 
 
-def approx_top_callsigns(flights: DataFrame, n: int = defaults.TOP_N) -> DataFrame:
-    """Top ``n`` callsigns by flights.
+def approx_top_callsigns(flights: DataFrame, n: int = defaults.TOP_N, tracked: int = 10_000) -> DataFrame:
+    """Top ``n`` callsigns by estimated flights, ties by callsign.
 
-    Each callsign's flights are counted by a hash aggregation with map-side
-    combine: memory per task is one counter per callsign seen, and the
-    counts are exact, so the estimate's error is zero.
+    ``approx_top_k`` keeps at most ``tracked`` counters per task, however many
+    callsigns there are; an estimate is off by a few flights in ``tracked``.
     """
-    from flightlens.operators.reports import top_callsigns
-    return top_callsigns(flights, n).select("rank", "callsign", F.col("flights").alias("est_flights"))
+    # more than n are asked for, so that ties at the end are cut by callsign
+    top = flights.agg(F.expr(f"approx_top_k(callsign, {min(10 * n, tracked)}, {tracked})").alias("top"))
+    top = top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("callsign"), F.col("t.count").alias("est_flights"))
+    return _ranked(top, [F.col("est_flights").desc(), F.col("callsign").asc()], n).select("rank", "callsign", "est_flights")
 
 
 def sample_pairs(pairs: DataFrame, fraction: float = 0.01, seed=None) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens import defaults
-from flightlens.operators.filters import with_callsign, within_bubble
+from flightlens.operators.filters import with_callsign, with_distance, within_bubble, within_capture
 
 _ROW_FIELDS = ["id", "icao", "lat", "lon", "alt_ft", "gs_kts"]
 
@@ -154,3 +154,35 @@ def bubble_flights(positions: DataFrame, center_lat=defaults.CENTER_LAT,
     """
     inside = within_bubble(flight_rows(positions), center_lat, center_lon, radius_km)
     return last_points(inside, gap_s, list(fields))
+
+
+def closest_passes(positions: DataFrame, center_lat=defaults.CENTER_LAT, center_lon=defaults.CENTER_LON,
+                   radius_km=defaults.BUBBLE_KM, gap_s: int = defaults.GAP_S) -> DataFrame:
+    """Each bubble flight's report nearest to the centre (then the earliest,
+    then the smallest id), with its distance; nothing is interpolated."""
+    inside = with_distance(within_bubble(flight_rows(positions), center_lat, center_lon, radius_km),
+                           center_lat, center_lon)
+    buckets = inside.groupBy("callsign", _bucket(gap_s).alias("bucket")).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.min(F.struct("distance_km", "ts", "id", "alt_ft", "gs_kts")).alias("nearest"))
+    return (number_buckets(buckets, gap_s).groupBy("callsign", "flight_seq").agg(F.min("nearest").alias("n"))
+            .select("callsign", "flight_seq", "n.id", "n.ts", "n.distance_km", "n.alt_ft", "n.gs_kts"))
+
+
+def flight_density(positions: DataFrame, cells_per_degree: int = 100, center_lat=defaults.CENTER_LAT,
+                   center_lon=defaults.CENTER_LON, radius_km=defaults.CAPTURE_KM,
+                   gap_s: int = defaults.GAP_S) -> DataFrame:
+    """Distinct flights that reported in each map cell of the captured area.
+
+    A bucket lies in one flight, so each bucket's cells are made distinct
+    before they meet the flight numbers: the join moves cells, not reports.
+    """
+    def cell(c):
+        return F.floor(F.col(c) * F.lit(float(cells_per_degree))).cast("int").alias(f"{c}_cell")
+
+    cells = (within_capture(flight_rows(positions), center_lat, center_lon, radius_km)
+             .select("callsign", _bucket(gap_s).alias("bucket"), cell("lat"), cell("lon")).distinct())
+    numbers = numbered_buckets(positions, gap_s).select("callsign", "bucket", "flight_seq")
+    return (cells.join(numbers, ["callsign", "bucket"])
+            .select("callsign", "flight_seq", "lat_cell", "lon_cell").distinct()
+            .groupBy("lat_cell", "lon_cell").agg(F.count(F.lit(1)).alias("flights")))

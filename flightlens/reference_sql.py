@@ -195,3 +195,32 @@ SELECT callsign, hour, flights FROM c QUALIFY flights = max(flights) OVER (PARTI
 AIRCRAFT_LOG = """SELECT icao, min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT ts // 86400) AS days,
 list_sort(coalesce(list(DISTINCT callsign) FILTER (callsign <> ''), [])) AS callsigns
 FROM positions WHERE icao IS NOT NULL GROUP BY icao"""
+CLOSEST_PASSES = f"""{_BUBBLE_FLIGHTS_CTE}
+SELECT callsign, flight_seq, id, ts, {_DIST} AS distance_km, alt_ft, gs_kts FROM s
+QUALIFY row_number() OVER (PARTITION BY callsign, flight_seq ORDER BY {_DIST}, ts, id) = 1"""
+DEDUPLICATE_POSITIONS = """SELECT * FROM positions
+QUALIFY row_number() OVER (PARTITION BY icao, callsign, ts, lat, lon, alt_ft, gs_kts ORDER BY id) = 1"""
+FLIGHT_DENSITY_MAP = f"""{_ALL_SESSIONS_CTE}
+SELECT floor(lat * 100)::INT AS lat_cell, floor(lon * 100)::INT AS lon_cell, count(DISTINCT (callsign, flight_seq)) AS flights
+FROM s WHERE {_DIST} <= 20.0 GROUP BY 1, 2"""
+INGEST_AUDIT = f"""{_REPORTS_CTE}, snaps AS (
+  SELECT DISTINCT fetched_at AS ts, landed_at, body FROM feed_snapshots WHERE fetched_at IS NOT NULL
+), d AS (
+  SELECT {_DAY} AS day, count(*) AS snapshots, count(*) FILTER (WHERE NOT coalesce(CASE WHEN json_valid(body)
+    THEN json_type(body) = 'OBJECT' END, false)) AS rejected FROM snaps GROUP BY 1
+), r AS (
+  SELECT {_DAY.replace("ts *", "fetched_at *")} AS day, count(*) AS reports,
+    count(*) FILTER (WHERE lat IS NULL OR lon IS NULL) AS unlocated, count(*) FILTER (WHERE {_DIST} <= 20.0) AS stored
+  FROM num GROUP BY 1
+)
+SELECT day, snapshots, rejected, coalesce(reports, 0) AS reports, coalesce(unlocated, 0) AS unlocated,
+  coalesce(reports - unlocated - stored, 0) AS outside, coalesce(stored, 0) AS stored FROM d LEFT JOIN r USING (day)"""
+# history and ingested snapshots together, counted three ways
+LIVE_FLIGHT_REPORTS = (_REPORTS_CTE + f""", joined AS (
+  SELECT id, callsign, ts, lat, lon FROM positions UNION ALL
+  SELECT -row_number() OVER (), regexp_replace(flight, '^{_WS}+|{_WS}+$', '', 'g'), fetched_at, lat, lon FROM num
+), b AS (SELECT * FROM joined WHERE callsign <> '' AND ts IS NOT NULL AND {_DIST} <= 7.5),
+{_SEGMENTED.format(src="b").strip()}, fl AS (SELECT callsign, flight_seq, max(ts) AS ts FROM s GROUP BY 1, 2)
+SELECT 'daily_counts' AS report, {_DAY} AS bucket, count(*) AS flights FROM fl GROUP BY 2
+UNION ALL SELECT 'hourly_heatmap', strftime({_UTC}, '%w-%H'), count(*) FROM fl GROUP BY 2
+UNION ALL SELECT 'callsign_counts', callsign, count(*) FROM fl GROUP BY 2""")

@@ -9,6 +9,7 @@ from flightlens.operators import reports, sessions
 from flightlens.operators.ingest import ingest
 from flightlens.sources.snapshots import rejected_snapshots
 from flightlens.sources.tables import read_positions, read_snapshots, table_path
+from flightlens.streaming import flight_counts
 from flightlens.streaming import ingest as stream_ingest
 from flightlens.streaming import reports as live
 from flightlens.streaming.versions import read_latest
@@ -89,3 +90,19 @@ def test_closed_flights_gap_boundary(spark, scratch):
     got = sorted((r.callsign, r.ts - T0) for r in
                  spark.read.schema(live.CLOSED_FLIGHTS).parquet(f"{scratch}/out").collect())
     assert ("A", 3600) in got and ("A", 7201) in got and ("A", 0) not in got
+
+
+def test_live_counts_carry_on_after_a_stop(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(flight_counts, "MERGE_EVERY", 2)
+    snaps = read_snapshots(spark, table_path(f"{data_root}/odd", "feed_snapshots"))
+    history = read_positions(spark, table_path(f"{data_root}/odd", "positions"))
+    _land(snaps, f"{scratch}/staged", 4, [F.col("fetched_at").desc()])  # the oldest land last
+    for part in range(1, 5):
+        spark.read.parquet(f"{scratch}/staged/part{part}").write.mode("append").parquet(f"{scratch}/landing")
+        flight_counts.start_flight_counts(spark, f"{scratch}/landing", history, f"{scratch}/out", f"{scratch}/ck",
+                                          available_now=True).awaitTermination()
+    flights = sessions.bubble_flights(history.unionByName(ingest(snaps).drop("ac_index")))
+    found = read_latest(spark, f"{scratch}/out/counts", flight_counts.COUNTS)
+    daily = found.where("report = 'daily_counts'").select(F.col("bucket").alias("day"), "flights")
+    assert rows_of(daily) == rows_of(reports.daily_counts(flights))
+    assert rows_of(found.where("report = 'callsign_counts'").select("bucket", "flights")) == rows_of(reports.callsign_counts(flights))
