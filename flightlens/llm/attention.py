@@ -58,10 +58,13 @@ def forward(m: dict[str, np.ndarray], inputs: np.ndarray):
     gradient needs."""
     x = m["embed"][inputs] + m["place"]
     last = x[:, STRIDE:]
-    q, k, v = last @ m["query"], x @ m["key"], x @ m["value"]
+    # one product over all windows is much faster than one for each
+    project = lambda a, name: (a.reshape(-1, a.shape[2]) @ m[name]).reshape(a.shape)
+    q, k, v = project(last, "query"), project(x, "key"), project(x, "value")
     weight = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(x.shape[2]))
-    weight = np.exp(np.clip(weight, -30, 30)) * (CAUSAL & (inputs >= 0)[:, None, :])
-    weight /= np.maximum(weight.sum(axis=2, keepdims=True), 1e-20)
+    np.exp(np.clip(weight, -30, 30, out=weight), out=weight)
+    weight *= CAUSAL & (inputs >= 0)[:, None, :]
+    weight /= np.maximum(weight @ np.ones((weight.shape[2], 1), np.float32), 1e-20)
     hidden = np.concatenate((last, weight @ v), axis=2)
     logits = hidden.reshape(-1, hidden.shape[2]) @ m["out"] + m["bias"]
     if logits.size and max(logits.max(), -logits.min()) > 60:  # beyond this, exp would leave float32
