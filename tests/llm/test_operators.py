@@ -149,6 +149,18 @@ def test_secrets_are_redacted_and_words_stay(spark):
     assert [(found[i].n_secrets, found[i].redacted_text) for i in (1, 2, 3)] == [(0, rows[1][1]), (0, ""), (0, "")]
 
 
+def test_keys_without_a_credential_word_are_redacted(spark):
+    # made-up credentials
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(60)]
+    rows = [(i, f'so token = "{k}" is' if i % 3 == 0 else f"we saw {k} there", "", "") for i, k in enumerate(keys)]
+    rows += [(100 + i, f"an internationalization{w} text", "", "") for i, w in enumerate(["guide", "rules", "office"] * 20)]
+    rows += [(200, "we saw Rk7mZ2xQ9vLw4TbY8sHd3NcF there", "", "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for learned in (docs, docs.where("doc_id % 3 = 0")):  # with and without such keys to learn from
+        found = by_id(find_secrets(docs, train_forest(learned)))
+        assert [i for i, r in sorted(found.items()) if r.n_secrets] == [*range(60), 200]
+
+
 def test_exact_personal_data_equals_the_plain_patterns():
     rules = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
