@@ -16,7 +16,11 @@ from flightlens.llm.trees import read_trees
 NAMES = "token|secret|passw(?:or)?d|pwd|api.?key|access.?key|credential|auth"
 CREDENTIAL = rf"(?i)({NAMES})\W{{0,12}}$"
 ASSIGNED = r"[=:]\s*[\"']?$"
-CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
+#: A value of 8 or more characters after an assignment or a credential's name,
+#: up to its closing quote or the next space; anywhere else, a long run without marks.
+CANDIDATE = (rf"(?<=[\s\"'=:])(?=\S{{8}})(?!//)(?:(?<=[=:]\s{{0,3}}[\"']?)|(?<=(?i:{NAMES})\W{{1,12}}))"
+             r"(?:(?<=\")[^\s\"]{8,}(?=\")|(?<=')[^\s']{8,}(?=')|[^\s\"'<>]{8,})"
+             r"|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?:={1,2}(?![\w\"']))?")
 #: Formats in which services issue keys; they label a candidate as a secret.
 KEY = (r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[opsru]_[A-Za-z0-9]{36}|sk[_-][A-Za-z0-9_-]{20,}|xox[abprs]-[A-Za-z0-9-]{10,}"
        r"|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]{10,}[.][A-Za-z0-9._-]+|(?=[0-9]*[a-f])(?=[a-f]*[0-9])(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}))$")

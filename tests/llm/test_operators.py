@@ -161,6 +161,16 @@ def test_keys_without_a_credential_word_are_redacted(spark):
         assert [i for i, r in sorted(found.items()) if r.n_secrets] == [*range(60), 200]
 
 
+def test_short_and_marked_secrets_are_redacted(spark):
+    # made-up credentials
+    rows = ["password=tiger4711 and", "DB_PASSWORD=Winter-2031-Regen now", 'pwd: "k#9.Lq!2v$Zr" end', "api_key = 'a8F3k2L9' end",
+            "note: international rules", "the secret ingredients are", "date: 2031-05-17 or", "see https://example.org/documents here"]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(rows)], SCHEMA)
+    found = by_id(find_secrets(docs, train_forest(docs)))
+    assert [found[i].redacted_text for i in range(len(rows))] == [
+        "password=[SECRET] and", "DB_PASSWORD=[SECRET] now", 'pwd: "[SECRET]" end', "api_key = '[SECRET]' end", *rows[4:]]
+
+
 def test_exact_personal_data_equals_the_plain_patterns():
     rules = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
