@@ -79,7 +79,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the quality rules' figures and whether it is kept."""
-    return rate_quality(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return rate_quality(read_table(spark, data_dir, "documents"), keep=["doc_id"], labels=read_table(spark, data_dir, "labels"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

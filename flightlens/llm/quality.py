@@ -2,7 +2,8 @@
 
 Spark counts the byte trigrams of every language over all texts. The modified
 Kneser-Ney probabilities lie in sorted arrays of n-gram keys. Each language has
-its own band of perplexity; texts above or below it are rejected.
+its own band of perplexity, set from labelled texts that the model has not
+counted; texts above or below it are rejected.
 """
 
 from __future__ import annotations
@@ -17,8 +18,14 @@ from pyspark.sql import types as T
 
 from flightlens.llm.text import hash_words, map_texts, mix
 
-#: A band reaches this many interquartile ranges beyond the quartiles.
-REACH = 8.0
+#: Without labels, a band reaches this many interquartile ranges beyond the quartiles.
+REACH = 3.0
+#: Share of the good labelled texts that a band may reject, at most.
+LOSS = 0.05
+#: Good labelled texts that a language needs for a band of its own labels.
+LEAST_LABELS = 20
+#: Steps of cross-entropy in which labelled texts are counted.
+STEP = 0.01
 SYMBOLS = re.compile(rb"[^#*$%&|<>]+")
 
 RESULT = T.StructType([T.StructField(n, T.LongType()) for n in (
@@ -118,19 +125,53 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def best_band(step: np.ndarray, good: np.ndarray, bad: np.ndarray, loss: float = LOSS) -> tuple[int, int]:
+    """First and last step of the band that rejects the most bad texts and no
+    more than the share ``loss`` of the good ones. Among equals it keeps the
+    most good texts, and it ends where those end."""
+    order = np.argsort(step)
+    step, good, bad = step[order], good[order], bad[order]
+    ends = np.flatnonzero(good)
+    above = lambda n: n.sum() - np.cumsum(n)
+    below = lambda n: np.cumsum(n) - n
+    lost = below(good)[ends][:, None] + above(good)[ends][None, :]
+    gone = below(bad)[ends][:, None] + above(bad)[ends][None, :]
+    allowed = (lost <= loss * good.sum()) & (ends[:, None] <= ends[None, :])
+    low, high = np.unravel_index(np.where(allowed, gone * (good.sum() + 1.0) - lost, -np.inf).argmax(), lost.shape)
+    return int(step[ends[low]]), int(step[ends[high]])
+
+
+def _labelled_bands(rated: DataFrame, labels: DataFrame, doc_id: str) -> dict[str, tuple[float, float]]:
+    """The band of each language with enough labelled texts."""
+    steps = (rated.select(doc_id, "__lang", F.floor(F.col("cross_entropy") / STEP).alias("step"))
+             .join(labels.where("quality is not null").select(doc_id, "quality"), doc_id)
+             .groupBy("__lang", "step").agg(F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("bad")).toPandas())
+    bands = {}
+    for name, own in steps.groupby("__lang"):
+        if own.good.sum() >= LEAST_LABELS:
+            low, high = best_band(own.step.to_numpy(), own.good.to_numpy(), own.bad.to_numpy())
+            bands[name] = (low * STEP, (high + 1) * STEP)
+    return bands
+
+
 def rate_quality(docs: DataFrame, text: str = "text", lang: str = "lang", reach: float = REACH,
-                 keep: list[str] | None = None) -> DataFrame:
+                 keep: list[str] | None = None, labels: DataFrame | None = None, doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with counts of words, symbols and repetitions, ``base_failed``
     (under 50 words, or over half of them repeated) and ``kept``.
 
     ``kept`` also needs a perplexity inside the band of the text's language.
-    The bands come from all texts that pass the first rule. Rows without a
-    language form a group of their own. A null text has no words and fails.
+    ``labels`` (``doc_id``, ``quality`` 0 or 1) sets the bands; a quarter of the
+    documents is then held out from the model, and their labels are used. A
+    language with few or no labels has a band around the quartiles of all its
+    texts that pass the first rule. A language of held-out texts alone has no
+    band. Rows without a language form a group of their own. A null text has no
+    words and fails. ``keep`` must hold ``doc_id`` if there are labels.
     """
     added = T.StructType([*RESULT, T.StructField("base_failed", T.BooleanType()), T.StructField("kept", T.BooleanType())])
     keep = keep or [c for c in docs.columns if c.lower() not in {n.lower() for n in added.names}]
     source = docs.withColumn("__lang", F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("")))
-    table = count_trigrams(source, text, "__lang").toPandas()
+    held_out = F.crc32(F.col(f"`{doc_id}`").cast("string")) % 4 == 2
+    table = count_trigrams(source if labels is None else source.where(~held_out), text, "__lang").toPandas()
     models = {name: KneserNey(own.gram.to_numpy(), own.n.to_numpy()) for name, own in table.groupby("lang")}
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
@@ -139,7 +180,7 @@ def rate_quality(docs: DataFrame, text: str = "text", lang: str = "lang", reach:
             text = text or b""
             words = text.split()
             grams = _grams(text)
-            entropy = shared.value[name].cross_entropy(grams) if words else None
+            entropy = shared.value[name].cross_entropy(grams) if words and name in shared.value else None
             return (len(words), sum(len(w.decode()) for w in words) if not text.isascii() else sum(map(len, words)),
                     len(SYMBOLS.sub(b"", text)), _repeated_lines(text), _repeated(words), entropy)
         return lambda texts: list(zip(*(one(t[1:] and t[t.index(b"\0") + 1:], t[:t.index(b"\0")].decode()) for t in texts)))
@@ -148,11 +189,14 @@ def rate_quality(docs: DataFrame, text: str = "text", lang: str = "lang", reach:
     rated = map_texts(joined, RESULT, start, "__named", [*keep, "__lang"])
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rated = rated.withColumn("base_failed", failed).checkpoint()
-    quartiles = rated.where(~F.col("base_failed")).groupBy("__lang").agg(
-        F.percentile_approx("cross_entropy", [0.25, 0.75], 10_000).alias("q")).collect()
+    passed = rated.where(~F.col("base_failed") & F.col("cross_entropy").isNotNull())
+    bands = {}
+    for row in passed.groupBy("__lang").agg(F.percentile_approx("cross_entropy", [0.25, 0.75], 10_000).alias("q")).collect():
+        slack = reach * max(row.q[1] - row.q[0], 0.01)
+        bands[row["__lang"]] = (row.q[0] - slack, row.q[1] + slack)
+    if labels is not None:
+        bands |= _labelled_bands(passed.where(held_out), labels, doc_id)
     inside = F.lit(True)
-    for row in quartiles:
-        low, high = row.q
-        slack = reach * max(high - low, 0.01)
-        inside = F.when(F.col("__lang") == row["__lang"], F.col("cross_entropy").between(low - slack, high + slack)).otherwise(inside)
+    for name, band in bands.items():
+        inside = F.when(F.col("__lang") == name, F.col("cross_entropy").between(*band)).otherwise(inside)
     return rated.withColumn("kept", ~F.col("base_failed") & inside).drop("__lang")

@@ -223,6 +223,22 @@ def test_quality_counts_equal_brute_force(docs, texts):
         assert not (row.base_failed and row.kept)
 
 
+def test_perplexity_rejects_junk_and_monotonous_texts(spark):
+    # made-up texts, some corrupted on purpose
+    words = "stone river house garden window morning letter friend mountain winter silver market bridge captain".split()
+    clean = lambda: " ".join(R.choices(words, k=120))
+    marked = lambda: " ".join(w + R.choice(["$$$", "%%%", "&&&"]) for w in R.choices(words, k=120))
+    junk = lambda: " ".join("".join(R.choices("qxzjkvwy#$%", k=6)) for _ in range(120))
+    dull = lambda: " ".join(R.choices(["on", "onon", "ononon", "onononon", "ononononon", "onononononon"], k=60))
+    rows = [(i, marked() if i % 10 == 0 else clean(), "en", "") for i in range(800)]
+    rows += [(1000 + i, make(), "en", "") for i, make in enumerate([junk, junk, dull, dull])]
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(800)], "doc_id long, quality int")
+    found = by_id(rate_quality(spark.createDataFrame(rows, SCHEMA), labels=labels))
+    assert not any(r.base_failed for r in found.values())
+    assert not any(found[i].kept for i in [*range(0, 800, 10), *range(1000, 1004)])
+    assert sum(found[i].kept for i in range(800) if i % 10) >= 0.95 * 720
+
+
 def test_word_scores_equal_brute_force(docs, texts, ranks, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON", 3)  # so that most counts are joined
     rows = [(t or "").encode().lower().split() + [b"\n"] for t in texts]
