@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from flightlens.llm.text import map_texts
 
-GRAMS = 4096
+#: A trigram is kept if it makes up one in so many of its own language, at least.
+RARE = 16_384
 #: Lower-cases A-Z; digits and marks become spaces.
 FOLD = bytes(b if b >= 128 or 97 <= b < 123 else b + 32 if 65 <= b < 91 else 32 for b in range(256))
 
@@ -31,9 +32,9 @@ def trigrams(text: bytes | None) -> np.ndarray:
     return (b[:-2] << 16) | (b[1:-1] << 8) | b[2:] if len(b) > 2 else np.zeros(0, np.int32)
 
 
-def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", grams: int = GRAMS):
+def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", rare: int = RARE):
     """(languages, trigrams, log-probabilities) counted over all labelled rows.
-    Keeps the ``grams`` most common trigrams of the table."""
+    Every language keeps its own common trigrams, however small its share of the table."""
     def count(batches):
         total: dict[str, np.ndarray] = {}
         for batch in batches:
@@ -49,10 +50,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(text, F.col(lang).cast("string"))
     counts = rows.mapInArrow(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = counts.checkpoint()
-    top = counts.groupBy("gram").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "gram").limit(grams)
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("all"))
+    top = counts.join(F.broadcast(totals), "lang").where(F.col("n") * rare >= F.col("all")).select("gram").distinct()
     found = counts.join(F.broadcast(top), "gram").select("lang", "gram", "n").toPandas()
     table = found.pivot(index="lang", columns="gram", values="n").fillna(0).sort_index()
-    smooth = table.to_numpy(np.float64) + 0.5
+    smooth = table.to_numpy(np.float64)
+    # unseen trigrams take no more than a tenth from a language with few texts
+    smooth = smooth + np.minimum(0.5, smooth.sum(axis=1, keepdims=True) / (10 * max(1, smooth.shape[1])))
     return list(table.index), table.columns.to_numpy(np.int64), smooth / smooth.sum(axis=1, keepdims=True) if len(table) else smooth
 
 
@@ -93,13 +97,13 @@ def identify_languages(docs: DataFrame, model, text: str = "text", keep: list[st
 
     A null text or one without a letter is ``und`` with score 0, as is every
     text when no language was learned. Equal shares go to the first language by
-    name. Input columns with the same names are replaced.
+    name. A text without any learned trigram has equal shares and score 0. Input columns with the same names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
         names, grams, probability = shared.value
-        slot = np.full(1 << 24, len(grams), np.int16)
+        slot = np.full(1 << 24, len(grams), np.int32)
         slot[grams] = np.arange(len(grams))
 
         def work(texts):
@@ -107,14 +111,19 @@ def identify_languages(docs: DataFrame, model, text: str = "text", keep: list[st
             for first in range(0, len(texts), 64):
                 part = texts[first:first + 64]
                 lettered = [bool(t) and any(map(str.isalpha, t.decode())) for t in part]
-                counts = np.array([np.bincount(slot[trigrams(t)], minlength=len(grams) + 1)[:-1] for t in part], np.float32)
-                shares = mixtures(counts, probability.astype(np.float32)) if names else np.zeros((len(part), 0))
-                for row, ok in zip(shares, lettered):
+                found = [slot[trigrams(t)] for t in part]
+                found = [own[own < len(grams)] for own in found]
+                used = np.unique(np.concatenate(found))
+                counts = np.array([np.bincount(np.searchsorted(used, own), minlength=len(used)) for own in found], np.float32)
+                shares = mixtures(counts, probability[:, used].astype(np.float32)) if names else np.zeros((len(part), 0))
+                evident = [len(own) > 0 for own in found]
+                shares[~np.array(evident)] = 1 / max(1, len(names))
+                for row, ok, seen in zip(shares, lettered, evident):
                     known = ok and len(names) > 0
                     best = int(row.argmax()) if known else -1
                     kept = np.flatnonzero(row > 0) if known else []
                     out[0].append(names[best] if known else "und")
-                    out[1].append(float(min(1, row[best])) if known else 0.0)
+                    out[1].append(float(min(1, row[best])) if known and seen else 0.0)
                     out[2].append([names[i] for i in kept])
                     out[3].append([float(row[i]) for i in kept])
             return out

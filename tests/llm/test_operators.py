@@ -149,6 +149,16 @@ def test_secrets_are_redacted_and_words_stay(spark):
     assert [(found[i].n_secrets, found[i].redacted_text) for i in (1, 2, 3)] == [(0, rows[1][1]), (0, ""), (0, "")]
 
 
+def test_small_languages_keep_their_trigrams(spark):
+    letters = lambda abc: " ".join("".join(R.choices(abc, k=6)) for _ in range(20_000))
+    rows = [(1, letters("abcdefghijklmnopqrstuvwxyz"), "en", ""), (2, letters("abcdefghijklmnopqrstuvwxyz"), "fr", ""),
+            (3, "το σπίτι και το ποτάμι", "el", "")]
+    model = learn_languages(spark.createDataFrame(rows, SCHEMA))
+    found = by_id(identify_languages(spark.createDataFrame([(1, "το ποτάμι και το σπίτι", None, ""), (2, "中文", None, "")], SCHEMA), model))
+    assert found[1].lang_pred == "el" and found[1].score > 0.9
+    assert found[2].score == 0 and len(found[2].languages) == 3
+
+
 def test_keys_without_a_credential_word_are_redacted(spark):
     # made-up credentials
     keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(60)]
