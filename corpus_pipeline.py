@@ -30,8 +30,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
+    """Keep the document with the smallest id of each group of near duplicates:
+    four fifths of their five-word sequences are the same."""
+    kept = similar_documents(docs, n=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
     return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi")
 
 

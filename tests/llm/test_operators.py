@@ -14,6 +14,7 @@ import tiktoken
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flightlens.llm import attention, byte_pair, language_model, personal_data
 from flightlens.llm.credentials import find_secrets, train_forest
 from flightlens.llm.decontaminate import find_contamination
@@ -99,6 +100,14 @@ def test_similar_documents_equal_brute_force(docs, texts):
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_pipeline_drops_copies_with_scattered_changes(spark):
+    words = [f"w{i}" for i in range(500)]
+    changed = [f"new{i}" if i % 50 == 25 else w for i, w in enumerate(words)]
+    rows = [(1, " ".join(words), "en", "web", 0), (2, " ".join(changed), "en", "web", 0), (3, " ".join(words[::-1]), "en", "web", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(by_id(corpus_pipeline.keep_one_of_similar(spark, docs, ""))) == [1, 3]
+
+
 def test_byte_pairs_equal_the_library_and_round_trip(docs, texts, ranks):
     library = tiktoken.Encoding("own", pat_str=byte_pair.SPLIT, mergeable_ranks=ranks, special_tokens={})
     encoder = byte_pair.Encoder(ranks)
