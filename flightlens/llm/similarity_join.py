@@ -3,8 +3,9 @@
 1. The sets' tokens get one order for the whole table, rare ones first. A
    fixed-size table of counters over all n-grams estimates how common each is.
 2. Two sets that reach the threshold share a token among the first few of
-   both. Only these prefixes are joined, with length, position and suffix
-   filters. Documents with equal sets take part once.
+   both. Only these prefixes are joined, with length and position filters. In
+   place of a suffix filter, a 256-bit parity signature of the whole set bounds
+   the difference of a pair. Documents with equal sets take part once.
 3. Each surviving pair is verified once, on the whole sets.
 
 A crowd of near copies would give a pair for every two of them. So the members
