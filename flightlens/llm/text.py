@@ -107,6 +107,10 @@ def map_texts(docs: DataFrame, added: T.StructType, start: Callable, text: str =
     return source.mapInArrow(run, schema)
 
 
+def arrow_schema(kind: T.StructType) -> pa.Schema:
+    return pa.schema([(f.name, _arrow(f.dataType)) for f in kind])
+
+
 def _arrow(kind: T.DataType) -> pa.DataType:
     plain = {T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.DoubleType: pa.float64(),
              T.StringType: pa.string(), T.BooleanType: pa.bool_(), T.BinaryType: pa.binary()}
