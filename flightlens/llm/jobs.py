@@ -17,6 +17,7 @@ from flightlens.llm.personal_data import find_personal_data, train_model
 from flightlens.llm.quality import rate_quality
 from flightlens.llm.similarity_join import similar_documents
 from flightlens.llm.token_counts import count_tokens
+from flightlens.llm.toxicity import learn_toxicity, score_toxicity
 from flightlens.sources import storage
 
 
@@ -89,3 +90,12 @@ def language_model_scores(spark: SparkSession, data_dir: str, folder: str | None
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return score_texts(docs, ~held_out, ranks, keep=["doc_id"]).withColumn("held_out", held_out)
+
+
+def toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Per document, how likely it is toxic, learned from the labelled documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labelled = docs.where(~held_out).join(read_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    scored = score_toxicity(docs, learn_toxicity(labelled, "toxic"), keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "patterns")
