@@ -96,6 +96,6 @@ def toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> Data
     """Per document, how likely it is toxic, learned from the labelled documents that are not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labelled = docs.where(~held_out).join(read_table(spark, data_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = score_toxicity(docs, learn_toxicity(labelled, "toxic"), keep=["doc_id"])
+    model = learn_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out), "doc_id", "toxic")
+    scored = score_toxicity(docs, model, keep=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "patterns")

@@ -179,13 +179,16 @@ def _weights(rows: DataFrame, sparse: bool):
     return fitted.coefficients.toArray().tolist(), fitted.intercept
 
 
-def learn_toxicity(docs: DataFrame, label: str, text: str = "text", sample: int = SAMPLE) -> dict:
-    """A model for :func:`score_toxicity` from at most ``sample`` texts whose
-    ``label`` is 0 or 1; others are ignored. Without texts of both labels only
-    threats and the made-up examples count."""
+def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str, label: str, text: str = "text", sample: int = SAMPLE) -> dict:
+    """A model for :func:`score_toxicity` from at most ``sample`` texts of
+    ``docs(key, text)`` whose ``label`` in ``labels(key, label)`` is 0 or 1. Rows
+    without a label or key are ignored, and of rows with one key one counts.
+    Without texts of both labels only threats and the made-up examples count."""
     spark = docs.sparkSession
-    texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("double").alias("label")).where("label in (0, 1)")
-    texts = bounded_sample(texts, sample, "text").repartition(spark.sparkContext.defaultParallelism).checkpoint()
+    rated = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).where("label in (0, 1) and key is not null")
+    rated = bounded_sample(rated, sample, "key")  # so few that every executor can hold them, and no text is shuffled
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(F.broadcast(rated), "key")
+    texts = texts.dropDuplicates(["key"]).select("text", "label").repartition(spark.sparkContext.defaultParallelism).checkpoint()
     kind = pa.schema([("label", pa.float64()), ("features", pa.list_(pa.float64()))])
     tried = _candidates(texts, CANDIDATES)
     place = {term: n for n, term in enumerate(tried)}

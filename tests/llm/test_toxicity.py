@@ -40,14 +40,15 @@ def test_learns_insults_and_scores_odd_rows(spark):
     draw = random.Random(3)
     plain = ["tree", "river", "house", "cloud", "stone", "walk", "green", "paper", "window", "bread"]
     rows = [(" ".join(draw.choices(plain, k=20) + ["blorf", "zub" + draw.choice("aeiou") * 2] * (n % 5 == 0)), int(n % 5 == 0)) for n in range(300)]
-    model = learn_toxicity(spark.createDataFrame([*rows, (None, 1), ("blorf", None)], "text string, toxic int"), "toxic")
+    table = spark.createDataFrame([(n, *row) for n, row in enumerate([*rows, (None, 1), ("blorf", None)])], "k int, text string, toxic int")
+    model = learn_toxicity(table, table, "k", "toxic")
     assert {"blorf"} & set(model["insults"]) or {"zub*"} & set(model["insults"])
     odd = [(1, None, "x"), (2, "", "x"), (3, "you blorf, you zubaa, blorf zubee", "x"), (3, "you blorf, you zubaa, blorf zubee", "x"),
            (4, "river " * 200_000 + "blorf zubaa blorf zubii", "x"), (5, "green trees", "x")]
     got = score_toxicity(spark.createDataFrame(odd, "doc_id int, text string, SCORE string"), model).orderBy("doc_id").collect()
     score = [r["score"] for r in got]
     assert score[0] == score[1] == score[5] < 0.3 and min(score[2:5]) > 0.7 and score[2] == score[3]
-    nothing = learn_toxicity(spark.createDataFrame([], "text string, toxic int"), "toxic")
+    nothing = learn_toxicity(table.limit(0), table.limit(0), "k", "toxic")
     assert score_toxicity(spark.createDataFrame(odd, "doc_id int, text string, x string").limit(0), nothing).count() == 0
 
 
