@@ -10,7 +10,8 @@ from flightlens import defaults
 
 def haversine_km(lat, lon, center_lat=defaults.CENTER_LAT, center_lon=defaults.CENTER_LON,
                  earth_radius_km=defaults.EARTH_RADIUS_KM, keep_nan: bool = True) -> Column:
-    """Haversine distance in km from the centre to (lat, lon).
+    """Haversine distance in km from the centre to (lat, lon). The centre may be
+    given as columns.
 
     a = sin²(Δφ/2) + cos φ1 · cos φ2 · sin²(Δλ/2) and d = 2R · asin(√min(a, 1)).
     NULL coordinates give NULL; the clamp keeps rounding from pushing ``a``
@@ -23,8 +24,9 @@ def haversine_km(lat, lon, center_lat=defaults.CENTER_LAT, center_lon=defaults.C
     lon = F.col(lon) if isinstance(lon, str) else lon
     dphi = F.radians(lat - F.lit(center_lat))
     dlam = F.radians(lon - F.lit(center_lon))
+    cos_center = F.cos(F.radians(center_lat)) if isinstance(center_lat, Column) else F.lit(math.cos(math.radians(center_lat)))
     a = (F.pow(F.sin(dphi / 2), 2)
-         + F.lit(math.cos(math.radians(center_lat))) * F.cos(F.radians(lat))
+         + cos_center * F.cos(F.radians(lat))
          * F.pow(F.sin(dlam / 2), 2))
     if keep_nan:
         clamped = F.when(F.isnan(a), a).when(a > 1.0, F.lit(1.0)).otherwise(a)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightlens import defaults, schema
 from flightlens.functions.times import display_date, iso_time, utc_day, utc_hour, utc_weekday
-from flightlens.operators import approx, filters, histograms, reports, sessions, tracks, validation
+from flightlens.operators import approx, filters, histograms, movements, reports, sessions, tracks, validation
 from flightlens.operators.ingest import ingest
 from flightlens.operators.ingest import normalize_reports as normalize
 from flightlens.plans import dashboard, incremental, ranges
@@ -415,3 +415,23 @@ def busiest_hours_by_callsign(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per aircraft ever received."""
     return reports.aircraft_log(_positions(spark, data_dir))
+
+
+def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bubble flights per day, hour and airline, with every subtotal."""
+    return reports.traffic_cube(_counted(spark, data_dir))
+
+
+def aircraft_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When two aircraft came within 1 km and 1,000 ft of each other."""
+    return movements.aircraft_encounters(_positions(spark, data_dir))
+
+
+def resampled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight's position at each whole minute."""
+    return movements.resampled_tracks(_positions(spark, data_dir))
+
+
+def callsign_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aircraft that used several callsigns during one visit."""
+    return movements.callsign_changes(_positions(spark, data_dir))

@@ -185,3 +185,13 @@ def aircraft_log(positions: DataFrame) -> DataFrame:
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
                  F.size(F.collect_set(F.floor(F.col("ts") / 86400))).cast("long").alias("days"),
                  F.sort_array(F.collect_set(callsign)).alias("callsigns")))
+
+
+def traffic_cube(flights: DataFrame) -> DataFrame:
+    """Flights per UTC day, hour and airline, with 'all' in place of each for
+    every subtotal. A callsign of three capital letters and a digit names its
+    airline; the rest is 'other'."""
+    airline = F.when(F.col("callsign").rlike("\\A[A-Z]{3}[0-9]"), F.substring("callsign", 1, 3)).otherwise("other")
+    parts = flights.select(utc_day("ts").alias("day"), F.lpad(utc_hour("ts").cast("string"), 2, "0").alias("hour"), airline.alias("airline"))
+    cube = parts.cube("day", "hour", "airline").agg(F.count(F.lit(1)).alias("flights")).where("flights > 0")
+    return cube.select(*[F.coalesce(c, F.lit("all")).alias(c) for c in ("day", "hour", "airline")], "flights")

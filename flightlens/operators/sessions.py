@@ -88,29 +88,18 @@ def flag_gaps(positions: DataFrame, gap_s: int = defaults.GAP_S) -> DataFrame:
     """Per report with a callsign: ``prev_ts``, the time of the callsign's
     previous report in (ts, id) order, and ``is_new_flight``.
 
-    Reports tied on ts follow each other with a gap of 0, so only the first
-    of them (smallest id) can start a flight, and only at the start of a
-    bucket.  Inside a bucket the previous time comes from a window over the
-    bucket's distinct times (fewer than ``gap_s`` of them).
+    A report's predecessor lies in its own bucket, or, for the first report of
+    a bucket, at the end of the callsign's bucket before.  So a window over
+    (callsign, bucket) and the numbered summaries find it.  A busy callsign
+    spreads over its active hours.
     """
-    rows = flight_rows(positions)
-    times = (rows.groupBy("callsign", "ts").agg(F.min("id").alias("min_id"))
-             .withColumn("bucket", _bucket(gap_s)))
-    w = Window.partitionBy("callsign", "bucket").orderBy("ts")
-    times = times.withColumn("prev_in", F.lag("ts").over(w))
+    rows = flight_rows(positions).select("id", "callsign", "ts", _bucket(gap_s).alias("bucket"))
+    earlier = F.lag("ts").over(Window.partitionBy("callsign", "bucket").orderBy("ts", "id"))
     heads = numbered_buckets(positions, gap_s).select(
-        "callsign", "bucket", F.col("prev_ts").alias("prev_bucket_ts"), "is_new_flight")
-    times = (times.join(heads, ["callsign", "bucket"])
-             .select("callsign", "ts", "min_id",
-                     F.coalesce("prev_in", "prev_bucket_ts").alias("prev_time"),
-                     F.when(F.col("prev_in").isNull(), F.col("is_new_flight")).otherwise(0)
-                     .alias("time_new")))
-    first = F.col("id") == F.col("min_id")
-    return (rows.select("id", "callsign", "ts").join(times, ["callsign", "ts"])
-            .select("id", "callsign", "ts",
-                    F.when(first, F.col("prev_time")).otherwise(F.col("ts")).alias("prev_ts"),
-                    F.when(first, F.col("time_new")).otherwise(F.lit(0)).cast("int")
-                    .alias("is_new_flight")))
+        "callsign", "bucket", F.col("prev_ts").alias("ts_before"), F.col("is_new_flight").alias("starts"))
+    return (rows.withColumn("ts_inside", earlier).join(heads, ["callsign", "bucket"])
+            .select("id", "callsign", "ts", F.coalesce("ts_inside", "ts_before").alias("prev_ts"),
+                    F.when(F.col("ts_inside").isNull(), F.col("starts")).otherwise(0).cast("int").alias("is_new_flight")))
 
 
 def flight_sessions(positions: DataFrame, gap_s: int = defaults.GAP_S) -> DataFrame:

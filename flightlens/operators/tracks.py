@@ -1,5 +1,7 @@
 """Flight paths over all stored rows (no bubble)."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,53 +11,74 @@ from flightlens.operators.reports import _ranked
 from flightlens.operators.sessions import flight_rows, flight_sessions, sessionize
 
 
-def latest_sessions(positions: DataFrame, n: int = defaults.TOP_N, gap_s: int = defaults.GAP_S, with_bounds: bool = False) -> DataFrame:
+def latest_of(sessions: DataFrame, n: int = defaults.TOP_N) -> DataFrame:
+    """The ``n`` rows of ``sessions`` with the greatest last_ts, ties by
+    callsign: rank, callsign, flight_seq, first_ts, last_ts."""
+    order = [F.col("last_ts").desc(), F.col("callsign").asc()]
+    return _ranked(sessions.select("callsign", "flight_seq", "first_ts", "last_ts"), order, n).select(
+        "rank", "callsign", "flight_seq", "first_ts", "last_ts")
+
+
+def latest_sessions(positions: DataFrame, n: int = defaults.TOP_N, gap_s: int = defaults.GAP_S) -> DataFrame:
     """The ``n`` flights with the greatest last_ts, ties by callsign.
 
-    Columns: rank, callsign, flight_seq, last_ts (and first_ts with
-    ``with_bounds``).
+    Columns: rank, callsign, flight_seq, last_ts.
     """
-    sessions = flight_sessions(positions, gap_s)
-    order = [F.col("last_ts").desc(), F.col("callsign").asc()]
-    cols = ["rank", "callsign", "flight_seq", "last_ts"] + (["first_ts"] if with_bounds else [])
-    return _ranked(sessions.select("callsign", "flight_seq", "first_ts", "last_ts"), order, n).select(*cols)
+    return latest_of(flight_sessions(positions, gap_s), n).drop("first_ts")
 
 
-def track_points(positions: DataFrame, n: int = defaults.TOP_N, gap_s: int = defaults.GAP_S) -> DataFrame:
-    """Every stored report of the ``n`` most recent flights, flat.
+def points_of(positions: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Every stored report of a few ``chosen`` flights (callsign, flight_seq,
+    first_ts, last_ts), flat.
 
-    A flight is the callsign's reports with ts between its first and last
-    time, so the chosen flights (at most ``n`` rows, a fixed bound) are
-    broadcast and matched on callsign plus a time range; the positions side
-    is never shuffled for the join.
+    The flights are fetched first, so that the scan of ``positions`` starts at
+    the earliest of them: that bound reaches the Parquet reader, and where
+    positions are partitioned by ``day`` only those days are read.  A flight is
+    the callsign's reports between its first and last time, so the reports are
+    matched by broadcast and never shuffled.
     """
-    chosen = latest_sessions(positions, n, gap_s, with_bounds=True).select(
-        F.col("callsign").alias("c_callsign"), "flight_seq", "first_ts", "last_ts")
-    rows = flight_rows(positions).select("callsign", "id", "ts", "lat", "lon", "alt_ft")
-    cond = ((F.col("callsign") == F.col("c_callsign")) & (F.col("ts") >= F.col("first_ts"))
-            & (F.col("ts") <= F.col("last_ts")))
-    return (rows.join(F.broadcast(chosen), cond)
+    kind = "callsign string, flight_seq long, first_ts long, last_ts long"
+    flights = chosen.select("callsign", "flight_seq", "first_ts", "last_ts").collect()
+    rows = flight_rows(positions)
+    if flights:
+        first, last = min(f.first_ts for f in flights), max(f.last_ts for f in flights)
+        rows = rows.where(F.col("ts").between(first, last))
+        if "day" in positions.columns:
+            day = lambda ts: datetime.fromtimestamp(ts, timezone.utc).strftime("%Y-%m-%d")
+            rows = rows.where(F.col("day").between(day(first), day(last)))
+    flights = positions.sparkSession.createDataFrame(flights, kind).withColumnRenamed("callsign", "c_callsign")
+    rows = rows.select("callsign", "id", "ts", "lat", "lon", "alt_ft")
+    return (rows.join(F.broadcast(flights), F.expr("callsign = c_callsign and ts between first_ts and last_ts"))
             .select("callsign", "flight_seq", "last_ts", "id", "ts", "lat", "lon", "alt_ft"))
 
 
-def recent_tracks(positions: DataFrame, n: int = defaults.TOP_N, gap_s: int = defaults.GAP_S) -> DataFrame:
-    """Paths of the ``n`` most recent flights nested per callsign.
+def track_points(positions: DataFrame, n: int = defaults.TOP_N, gap_s: int = defaults.GAP_S) -> DataFrame:
+    """Every stored report of the ``n`` most recent flights, flat."""
+    return points_of(positions, latest_of(flight_sessions(positions, gap_s), n))
+
+
+def nested_tracks(points: DataFrame, n: int = defaults.TOP_N) -> DataFrame:
+    """Track points nested per callsign.
 
-    One row per callsign: points lists its chosen flights newest first, each
-    flight's reports ascending by (ts, id), as {ts (ISO), lat, lon, alt_ft}.
+    One row per callsign: points lists its flights newest first, each flight's
+    reports ascending by (ts, id), as {ts (ISO), lat, lon, alt_ft}.
     ``track_rank`` orders callsigns by their newest flight, then callsign.
     """
-    pts = track_points(positions, n, gap_s)
-    grouped = (pts.groupBy("callsign")
+    grouped = (points.groupBy("callsign")
                .agg(F.max("last_ts").alias("newest"),
                     F.sort_array(F.collect_list(F.struct(
                         (-F.col("last_ts")).alias("k"), "ts", "id", "lat", "lon", "alt_ft")))
                     .alias("pts")))
     order = [F.col("newest").desc(), F.col("callsign").asc()]
-    points = F.transform("pts", lambda p: F.struct(iso_time(p["ts"]).alias("ts"), p["lat"].alias("lat"),
-                                                   p["lon"].alias("lon"), p["alt_ft"].alias("alt_ft")))
+    made = F.transform("pts", lambda p: F.struct(iso_time(p["ts"]).alias("ts"), p["lat"].alias("lat"),
+                                                 p["lon"].alias("lon"), p["alt_ft"].alias("alt_ft")))
     return (_ranked(grouped, order, n)
-            .select(F.col("rank").alias("track_rank"), "callsign", points.alias("points")))
+            .select(F.col("rank").alias("track_rank"), "callsign", made.alias("points")))
+
+
+def recent_tracks(positions: DataFrame, n: int = defaults.TOP_N, gap_s: int = defaults.GAP_S) -> DataFrame:
+    """Paths of the ``n`` most recent flights (see :func:`nested_tracks`)."""
+    return nested_tracks(track_points(positions, n, gap_s), n)
 
 
 def flight_tracks(positions: DataFrame, gap_s: int = defaults.GAP_S) -> DataFrame:

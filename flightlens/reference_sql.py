@@ -224,3 +224,53 @@ LIVE_FLIGHT_REPORTS = (_REPORTS_CTE + f""", joined AS (
 SELECT 'daily_counts' AS report, {_DAY} AS bucket, count(*) AS flights FROM fl GROUP BY 2
 UNION ALL SELECT 'hourly_heatmap', strftime({_UTC}, '%w-%H'), count(*) FROM fl GROUP BY 2
 UNION ALL SELECT 'callsign_counts', callsign, count(*) FROM fl GROUP BY 2""")
+
+TRAFFIC_CUBE = f"""{_BUBBLE_FLIGHTS_CTE}, parts AS (
+  SELECT {_DAY} AS day, strftime({_UTC}, '%H') AS hour,
+         CASE WHEN regexp_matches(callsign, '^[A-Z][A-Z][A-Z][0-9]') THEN left(callsign, 3) ELSE 'other' END AS airline FROM flights
+)
+SELECT coalesce(day, 'all') AS day, coalesce(hour, 'all') AS hour, coalesce(airline, 'all') AS airline, count(*) AS flights
+FROM parts GROUP BY CUBE (day, hour, airline) HAVING count(*) > 0"""
+
+AIRCRAFT_ENCOUNTERS = """WITH p AS (
+  SELECT ts, icao, lat, lon, alt_ft FROM positions WHERE icao <> '' AND NOT isnan(alt_ft)
+), near AS (
+  SELECT a.icao AS icao_a, b.icao AS icao_b, a.ts, abs(a.alt_ft - b.alt_ft) AS alt_diff_ft,
+         2 * 6371.0 * asin(sqrt(least(pow(sin(radians(b.lat - a.lat) / 2), 2)
+         + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2), 1))) AS distance_km
+  FROM p a JOIN p b ON a.ts = b.ts AND a.icao < b.icao
+), gaps AS (
+  SELECT *, lag(ts) OVER (PARTITION BY icao_a, icao_b ORDER BY ts) AS prev_ts FROM near WHERE distance_km <= 1 AND alt_diff_ft <= 1000
+), runs AS (
+  SELECT *, sum(CASE WHEN ts - prev_ts <= 3600 THEN 0 ELSE 1 END) OVER (PARTITION BY icao_a, icao_b ORDER BY ts) AS run FROM gaps
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY icao_a, icao_b, run ORDER BY distance_km, alt_diff_ft, ts) AS nth,
+         min(ts) OVER (PARTITION BY icao_a, icao_b, run) AS first_ts, max(ts) OVER (PARTITION BY icao_a, icao_b, run) AS last_ts FROM runs
+)
+SELECT icao_a, icao_b, first_ts, last_ts, ts AS closest_ts, distance_km, alt_diff_ft FROM ranked WHERE nth = 1"""
+
+RESAMPLED_TRACKS = f"""{_ALL_SESSIONS_CTE}, r AS (
+  SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY callsign, flight_seq, ts ORDER BY id DESC) = 1
+), m AS (
+  SELECT callsign, flight_seq, unnest(generate_series(((first_ts + 59) // 60) * 60, last_ts, 60)) AS minute FROM sessions
+), a AS (
+  SELECT m.callsign, m.flight_seq, minute, r.ts, lat, lon, alt_ft FROM m ASOF JOIN r
+  ON m.callsign = r.callsign AND m.flight_seq = r.flight_seq AND m.minute >= r.ts
+), b AS (
+  SELECT m.callsign, m.flight_seq, minute, r.ts, lat, lon, alt_ft FROM m ASOF JOIN r
+  ON m.callsign = r.callsign AND m.flight_seq = r.flight_seq AND m.minute <= r.ts
+)
+SELECT callsign, flight_seq, minute AS ts,
+       CASE WHEN a.ts = b.ts THEN a.lat ELSE a.lat + (minute - a.ts) / (b.ts - a.ts) * (b.lat - a.lat) END AS lat,
+       CASE WHEN a.ts = b.ts THEN a.lon ELSE a.lon + (minute - a.ts) / (b.ts - a.ts) * (b.lon - a.lon) END AS lon,
+       CASE WHEN a.ts = b.ts THEN a.alt_ft ELSE a.alt_ft + (minute - a.ts) / (b.ts - a.ts) * (b.alt_ft - a.alt_ft) END AS alt_ft,
+       b.ts - a.ts AS gap_s
+FROM a JOIN b USING (callsign, flight_seq, minute)"""
+
+CALLSIGN_CHANGES = f"""{_ALL_SESSIONS_CTE}, p AS (
+  SELECT icao, callsign, flight_seq, min(ts) AS first_ts, max(ts) AS last_ts FROM s WHERE icao <> '' GROUP BY ALL
+)
+SELECT a.icao, a.callsign AS from_callsign, a.flight_seq AS from_seq, b.callsign AS to_callsign, b.flight_seq AS to_seq,
+       b.first_ts - a.last_ts AS gap_s
+FROM p a JOIN p b ON a.icao = b.icao AND a.callsign <> b.callsign AND b.first_ts - a.last_ts <= 3600
+ AND (a.first_ts < b.first_ts OR a.first_ts = b.first_ts AND (a.last_ts < b.last_ts OR a.last_ts = b.last_ts AND a.callsign < b.callsign))"""

@@ -2,11 +2,7 @@
 
 * :func:`start_position_store` appends the stream to a day-partitioned
   table through an exactly-once file sink, with no watermark, so late rows
-  are never dropped and flights still in progress are visible.  The flight
-  reports (daily counts, heatmap, latest flights, tracks) read that table
-  through the sink's log and are exact at every moment.
-* :func:`closed_flights` emits each bubble flight once it has closed, using
-  session windows and a watermark.
+  are never dropped.  Recent tracks read their points from it.
 * Observation period, aircraft-hours and the latest raw reports are kept by
   Spark's own state store and published as small versioned results.
 """
@@ -17,16 +13,9 @@ from pyspark.sql import types as T
 
 from flightlens import defaults, schema
 from flightlens.functions.times import iso_time, utc_day, utc_hour
-from flightlens.operators.filters import within_bubble
-from flightlens.operators.sessions import flight_rows
 from flightlens.streaming.sources import start, stream_files
 from flightlens.streaming.versions import read_version, write_version
 
-CLOSED_FLIGHTS = T.StructType([
-    T.StructField("callsign", T.StringType()), T.StructField("first_ts", T.LongType()),
-    T.StructField("id", T.LongType()), T.StructField("ts", T.LongType()),
-    T.StructField("gs_kts", T.DoubleType()), T.StructField("alt_ft", T.DoubleType()),
-])
 PERIOD = T.StructType([T.StructField("first_ts", T.LongType()), T.StructField("last_ts", T.LongType())])
 AIRCRAFT_HOURS = T.StructType([T.StructField("day", T.StringType()),
                                T.StructField("flights", T.LongType())])
@@ -46,35 +35,7 @@ def start_position_store(spark: SparkSession, source: str, store_path: str, chec
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored positions written so far (through the sink's log)."""
     full = T.StructType(list(schema.POSITIONS.fields) + [T.StructField("day", T.StringType())])
-    return spark.read.schema(full).parquet(store_path).drop("day")
-
-
-def closed_flights(positions: DataFrame, center_lat=defaults.CENTER_LAT,
-                   center_lon=defaults.CENTER_LON, radius_km=defaults.BUBBLE_KM,
-                   gap_s: int = defaults.GAP_S, delay: str = "60 seconds") -> DataFrame:
-    """Bubble flights of a stream, each emitted once it has closed.
-
-    A session window with a gap of ``gap_s`` + 0.5 s matches the rule that
-    a gap of exactly ``gap_s`` continues a flight for whole-second times,
-    also when the watermark lands exactly on a session's end.  Rows older
-    than the watermark are dropped; the store-based reports cover those.
-    """
-    rows = (within_bubble(flight_rows(positions), center_lat, center_lon, radius_km)
-            .withColumn("t", F.timestamp_seconds("ts")).withWatermark("t", delay))
-    gap = f"{int(gap_s) * 1000 + 500} milliseconds"
-    return (rows.groupBy("callsign", F.session_window("t", gap).alias("session"))
-            .agg(F.min("ts").alias("first_ts"),
-                 F.max(F.struct("ts", "id", "gs_kts", "alt_ft")).alias("last"))
-            .select("callsign", "first_ts", "last.id", "last.ts", "last.gs_kts", "last.alt_ft"))
-
-
-def start_closed_flights(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                         glob: str = None, trigger_seconds: int = 10, available_now: bool = False,
-                         **kw):
-    rows = stream_files(spark, source, schema.POSITIONS, glob)
-    writer = (closed_flights(rows, **kw).writeStream.format("parquet").option("path", out_path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return start(writer, trigger_seconds, available_now)
+    return spark.read.schema(full).parquet(store_path)
 
 
 def start_observation_period(spark: SparkSession, source: str, out_path: str, checkpoint: str,

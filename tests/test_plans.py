@@ -2,6 +2,7 @@
 the top-k join broadcasts a bounded side."""
 
 from flightlens import jobs
+from flightlens.operators import tracks
 
 
 def plan_text(df):
@@ -39,3 +40,15 @@ def test_flights_scan_positions_once(spark, data_root):
     physical = text.split("\n\n")[0]
     assert physical.count("Scan parquet") == 1
     assert physical.count("Exchange") <= 4
+
+
+def test_track_points_read_only_the_days_of_the_chosen_flights(spark, data_root):
+    stored = jobs.store_positions_by_day(spark, f"{data_root}/sf0.001")
+    text = plan_text(tracks.track_points(stored))
+    scan = next(part for part in text.split("\n\n") if "Scan parquet" in part and "PartitionFilters" in part)
+    assert "day" in scan.split("PartitionFilters:")[1].split("\n")[0] and "GreaterThanOrEqual(ts," in scan
+
+
+def test_gap_flags_scan_positions_twice(spark, data_root):
+    physical = plan_text(jobs.flag_flight_gaps(spark, f"{data_root}/sf0.001")).split("\n\n")[0]
+    assert physical.count("Scan parquet") == 2

@@ -1,5 +1,6 @@
 """Streams equal their batch jobs, also after a stop and restart."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from flightlens.operators import reports, sessions
 from flightlens.operators.ingest import ingest
 from flightlens.sources.snapshots import rejected_snapshots
 from flightlens.sources.tables import read_positions, read_snapshots, table_path
-from flightlens.streaming import flight_counts
+from flightlens.streaming import flight_counts, flights
 from flightlens.streaming import ingest as stream_ingest
 from flightlens.streaming import reports as live
 from flightlens.streaming.versions import read_latest
@@ -84,12 +85,28 @@ def test_closed_flights_gap_boundary(spark, scratch):
     for i, batch in enumerate(batches):
         rows = [(i * 10 + j, "x", cs, T0 + t, 51.9851, 5.8987, 1.0, 1.0) for j, (cs, t) in enumerate(batch)]
         positions_frame(spark, rows).coalesce(1).write.parquet(f"{landing}/b{i}")
-    q = live.start_closed_flights(spark, f"{landing}/*", f"{scratch}/out", f"{scratch}/ck",
-                                  available_now=True)
-    q.awaitTermination()
-    got = sorted((r.callsign, r.ts - T0) for r in
-                 spark.read.schema(live.CLOSED_FLIGHTS).parquet(f"{scratch}/out").collect())
-    assert ("A", 3600) in got and ("A", 7201) in got and ("A", 0) not in got
+    flights.start_flights(spark, f"{landing}/*", f"{scratch}/out", available_now=True, max_files_per_trigger=1).awaitTermination()
+    got = sorted((r.callsign, r.ts - T0) for r in flights.current_flights(spark, f"{scratch}/out", closed_after=3600).collect())
+    assert ("A", 3600) in got and ("A", 7201) in got and ("A", 0) not in got and len(got) == 2
+
+
+@pytest.mark.parametrize("merge_every", [2, 100])
+def test_late_reports_correct_flights_after_a_restart(spark, scratch, monkeypatch, merge_every):
+    """Reports a day late extend a closed flight, join two and start a new one."""
+    monkeypatch.setattr(flights, "MERGE_EVERY", merge_every)
+    day = 86400
+    landed = [[("A", 0), ("A", 5000), ("B", 0)], [("A", 3 * day), ("C", 3 * day)], [("A", 2500), ("B", 1800)], [("B", 1 * day)]]
+    rows = []
+    for i, batch in enumerate(landed):
+        new = [(i * 10 + j, "x", cs, T0 + t, 51.9851, 5.8987, 1.0, float(t)) for j, (cs, t) in enumerate(batch)]
+        positions_frame(spark, new).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        flights.start_flights(spark, f"{scratch}/landing", f"{scratch}/out", available_now=True).awaitTermination()
+        rows += new
+        cols = ["callsign", "flight_seq", "id", "ts", "gs_kts", "alt_ft"]
+        want = rows_of(sessions.bubble_flights(positions_frame(spark, rows)).select(cols))
+        assert rows_of(flights.current_flights(spark, f"{scratch}/out").select(cols)) == want
+    closed = {(r.callsign, r.first_ts - T0, r.ts - T0) for r in flights.current_flights(spark, f"{scratch}/out", closed_after=3600).collect()}
+    assert closed == {("A", 0, 5000), ("B", 0, 1800), ("B", day, day)}
 
 
 def test_live_counts_carry_on_after_a_stop(spark, data_root, scratch, monkeypatch):
@@ -101,8 +118,8 @@ def test_live_counts_carry_on_after_a_stop(spark, data_root, scratch, monkeypatc
         spark.read.parquet(f"{scratch}/staged/part{part}").write.mode("append").parquet(f"{scratch}/landing")
         flight_counts.start_flight_counts(spark, f"{scratch}/landing", history, f"{scratch}/out", f"{scratch}/ck",
                                           available_now=True).awaitTermination()
-    flights = sessions.bubble_flights(history.unionByName(ingest(snaps).drop("ac_index")))
+    expected = sessions.bubble_flights(history.unionByName(ingest(snaps).drop("ac_index")))
     found = read_latest(spark, f"{scratch}/out/counts", flight_counts.COUNTS)
     daily = found.where("report = 'daily_counts'").select(F.col("bucket").alias("day"), "flights")
-    assert rows_of(daily) == rows_of(reports.daily_counts(flights))
-    assert rows_of(found.where("report = 'callsign_counts'").select("bucket", "flights")) == rows_of(reports.callsign_counts(flights))
+    assert rows_of(daily) == rows_of(reports.daily_counts(expected))
+    assert rows_of(found.where("report = 'callsign_counts'").select("bucket", "flights")) == rows_of(reports.callsign_counts(expected))
