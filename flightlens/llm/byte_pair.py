@@ -139,13 +139,13 @@ class Encoder:
         return b"".join(map(self.merges.tokens.__getitem__, ids))
 
 
-_ENCODERS: dict[tuple, Encoder] = {}
+_ENCODERS: dict[tuple[int, str], Encoder] = {}
 
 
 def worker_encoder(shared, pattern: str = SPLIT) -> Encoder:
     """The encoder of this Python worker; later tasks find its words again.
     ``shared`` is the broadcast of the ranks."""
-    key = (len(shared.value), hash(tuple(sorted(shared.value.items())[::97])), pattern)
+    key = (hash(frozenset(shared.value.items())), pattern)
     if key not in _ENCODERS:
         _ENCODERS.clear()
         _ENCODERS[key] = Encoder(shared.value, pattern)

@@ -54,16 +54,23 @@ class Notices:
             for number, offset, length in places:
                 low = max(0, end + 1 - length - offset - self.errors)
                 high = end + 1 - length - offset + self.rules[number][1] + self.errors
-                own = windows.setdefault(number, [])
-                if own and low <= own[-1][1]:
-                    own[-1][1] = max(high, own[-1][1])
-                else:
-                    own.append([low, high])
+                windows.setdefault(number, []).append([low, high])
         return [(m.start(), m.end(), self.rules[number][2], sum(m.fuzzy_counts))
-                for number, own in windows.items() for low, high in own
+                for number, own in windows.items() for low, high in _joined(own)
                 for m in self.rules[number][0].finditer(words, low, min(high, len(words)))]
 
 
+def _joined(windows: list[list[int]]) -> list[list[int]]:
+    """The same places without overlaps."""
+    out: list[list[int]] = []
+    for low, high in sorted(windows):
+        if out and low <= out[-1][1]:
+            out[-1][1] = max(high, out[-1][1])
+        else:
+            out.append([low, high])
+    return out
+
+
 def scan_licences(docs: DataFrame, text: str = "text", exact: dict[str, str] = EXACT,
                   notices: dict[str, str] = NOTICES, errors: int = ERRORS, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with the licences that their texts name.
@@ -85,11 +92,12 @@ def scan_licences(docs: DataFrame, text: str = "text", exact: dict[str, str] = E
             plain = words.decode()
             padded, places, base = f" {plain} ", [], set()
             for phrase, label in phrases:
-                at = padded.find(phrase)
+                at, last, word = padded.find(phrase), 0, 0
                 while at >= 0:
-                    places.append(padded.count(" ", 0, at))
+                    word += padded.count(" ", last, at)
+                    places.append(word)
                     base.add(label)
-                    at = padded.find(phrase, at + 1)
+                    last, at = at, padded.find(phrase, at + 1)
             fuzzy = search.find(plain)
             score = max([float(bool(places)), *(1 - e / max(1, b - a) for a, b, _, e in fuzzy)])
             return (count, len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),

@@ -55,7 +55,8 @@ def count_tokens(docs: DataFrame, definition: str, cache: str, text: str = "text
 
     ``definition`` is the JSON of a byte-level tokenizer, ``cache`` the folder of
     the stored counts, which is made when missing and only ever appended to. A
-    null text counts as empty. A count that two runs stored is used once.
+    null text counts as empty. A count that two runs stored is used once. Other
+    columns stay, but for those named like a new one.
     """
     spark = docs.sparkSession
     version = hashlib.sha256(definition.encode()).hexdigest()
@@ -63,9 +64,9 @@ def count_tokens(docs: DataFrame, definition: str, cache: str, text: str = "text
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     stored = lambda: spark.read.schema(CACHE).parquet(cache).where(F.col("tokenizer") == version)
     spark.createDataFrame([], CACHE).write.mode("append").parquet(cache)
-    missing = (docs.select(F.sha2(whole, 256).alias("content"), whole.alias("__text"))
-               .join(stored().select("content"), "content", "left_anti").dropDuplicates(["content"]))
+    missing = (docs.select(F.sha2(whole, 256).alias("content"), whole.alias("__text")).dropDuplicates(["content"])
+               .join(stored().select("content"), "content", "left_anti"))
     _encode(missing, definition).select(F.lit(version).alias("tokenizer"), "content", "n_tokens").write.mode("append").parquet(cache)
-    counts = stored().groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
-    return (docs.select(*keep, F.sha2(whole, 256).alias("content"), F.octet_length(whole).cast("long").alias("n_bytes"))
-            .join(counts, "content").drop("content").withColumn("over_limit", F.col("n_tokens") > limit))
+    counts = stored().groupBy(F.col("content").alias("__content")).agg(F.min("n_tokens").alias("n_tokens"))
+    return (docs.select(*keep, F.sha2(whole, 256).alias("__content"), F.octet_length(whole).cast("long").alias("n_bytes"))
+            .join(counts, "__content").drop("__content").withColumn("over_limit", F.col("n_tokens") > limit))

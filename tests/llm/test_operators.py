@@ -284,3 +284,43 @@ def test_empty_tables(spark, docs, ranks):
                  find_contamination(none, none.selectExpr("doc_id item_id", "text")), find_secrets(none, train_forest(none)),
                  personal_data.find_personal_data(none, personal_data.train_model(none))):
         assert made.count() == 0
+
+
+def test_columns_named_like_inner_ones_stay(spark, docs, ranks, scratch):
+    """Input columns may have names that an operator once used for itself."""
+    odd = docs.select("doc_id", "text", *[F.lit(n).alias(n) for n in ("content", "times", "more", "log", "rare", "word")])
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        counted = count_tokens(odd, file.read(), f"{scratch}/cache")
+    assert counted.count() == docs.count() and {r.content for r in counted.collect()} == {"content"}
+    scored = score_texts(odd, F.lit(True), ranks)
+    assert scored.count() == docs.count() and {(r.times, r.more) for r in scored.collect()} == {("times", "more")}
+
+
+def test_a_second_vocabulary_has_its_own_ids(docs, ranks):
+    """The two differ in two entries alone."""
+    first, second = sorted(t for t in ranks if t in (b" th", b"th", b" stone", b" river"))[:2]
+    swapped = ranks | {first: ranks[second], second: ranks[first]}
+    for used in (ranks, swapped):
+        ids = {r.doc_id: r.ids for r in byte_pair.encode_texts(docs.where("text is not null"), used, with_ids=True).collect()}
+        encoding = tiktoken.Encoding("x", pat_str=byte_pair.SPLIT, mergeable_ranks=used, special_tokens={})
+        assert ids == {r.doc_id: encoding.encode_ordinary(r.text) for r in docs.where("text is not null").collect()}
+
+
+def test_notices_with_repeated_parts(spark):
+    """All texts within two errors are found, wherever the unharmed part stands."""
+    notice = "banana banana banana"
+    texts = ["bXnana bXnana banana", "banana bXnana bXnana", "bXnana banana bXnana", "bXnXna bXnana banana", "so banana banan banana it is"]
+    rows = spark.createDataFrame([(i, t.lower()) for i, t in enumerate(texts)], "doc_id int, text string")
+    found = by_id(scan_licences(rows, exact={}, notices={notice: "fruit"}, errors=2))
+    assert [found[i].labels for i in range(5)] == ["fruit", "fruit", "fruit", "", "fruit"]
+
+
+@pytest.mark.parametrize("in_table", [False, True])
+def test_national_numbers_are_found_however_common(spark, docs, in_table):
+    """Made-up phone numbers in a form that no exact rule covers; dates and prices stay."""
+    calls = spark.createDataFrame([(n, f"You can ring (0{n % 80 + 20}) {7000 + n} {1234 + n} after lunch.", "", "") for n in range(1000, 1500)], SCHEMA)
+    plain = spark.createDataFrame([(n, f"On 2024-01-{n % 28 + 1:02d} it cost {1000000 + n} in all.", "", "") for n in range(2000, 2100)], SCHEMA)
+    learned = docs.union(plain).union(calls) if in_table else docs.union(plain)
+    found = personal_data.find_personal_data(calls.union(plain), personal_data.train_model(learned)).collect()
+    assert sum("phone" in r.spans for r in found if r.doc_id < 2000) >= 490
+    assert sum(r.spans != "" for r in found if r.doc_id >= 2000) <= 2
