@@ -51,6 +51,7 @@ def windows(ids: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
 
 #: Whether the scored position i may look at place j of its window.
 CAUSAL = np.arange(2 * STRIDE)[None, :] <= (np.arange(STRIDE) + STRIDE)[:, None]
+CAUSAL_WEIGHT = CAUSAL.astype(np.float32)
 
 
 def forward(m: dict[str, np.ndarray], inputs: np.ndarray):
@@ -72,12 +73,48 @@ def forward(m: dict[str, np.ndarray], inputs: np.ndarray):
     return logits, (x, q, k, v, weight, hidden)
 
 
+class Scorer:
+    """Probabilities under a fitted model. What depends on a class and its place
+    alone is worked out once; each subword then looks it up."""
+
+    def __init__(self, m: dict[str, np.ndarray]):
+        classes, width = m["out"].shape[1], m["embed"].shape[1]
+        x = m["embed"][None] + m["place"][:, None]  # place, class, width
+        x = np.concatenate((x, np.zeros_like(x[:, :1])), axis=1)  # padding
+        last = x[STRIDE:]
+        # a column of ones beside the values sums the weights; padding has none
+        value = np.concatenate((x @ m["value"], np.ones((*x.shape[:2], 1), np.float32)), axis=2)
+        value[:, -1] = 0
+        flat = lambda t: np.ascontiguousarray(t.reshape(-1, t.shape[2]), np.float32)
+        self.rows, self.query = classes + 2, flat(last @ m["query"] / np.float32(np.sqrt(width)))
+        self.key, self.value, self.direct = flat(x @ m["key"]), flat(value), flat(last @ m["out"][:width] + m["bias"])
+        self.out, self.ones = np.ascontiguousarray(m["out"][width:]), np.ones(classes, np.float32)
+        size = lambda t: float(np.sqrt((t * t).sum(axis=-1)).max())
+        self.steep = size(self.query) * size(self.key) > 60 or abs(self.direct).max() + size(self.value[:, :-1]) * size(self.out.T) > 60
+
+    def log10(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """log10 probability of every target; 0 for padding."""
+        at = np.where(inputs < 0, self.rows - 1, inputs) + np.arange(2 * STRIDE) * self.rows
+        late = at[:, STRIDE:] - STRIDE * self.rows
+        weight = self.query[late] @ self.key[at].transpose(0, 2, 1)
+        if self.steep:  # beyond this, exp would leave float32
+            np.clip(weight, -30, 30, out=weight)
+        np.exp(weight, out=weight)
+        weight *= CAUSAL_WEIGHT
+        read = (weight @ self.value[at]).reshape(-1, self.value.shape[1])
+        logits = self.direct[late.ravel()]
+        logits += (read[:, :-1] / np.maximum(read[:, -1:], 1e-20)) @ self.out
+        if self.steep:
+            logits -= logits.max(axis=1, keepdims=True)
+        flat = targets.ravel()
+        own = logits[np.arange(len(flat)), np.maximum(flat, 0)]
+        own = own - np.log(np.exp(logits, out=logits) @ self.ones)
+        return np.where(flat >= 0, own / np.log(10), 0).reshape(targets.shape)
+
+
 def log10_probability(m: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """log10 probability of every target; 0 for padding."""
-    logits, _ = forward(m, inputs)
-    flat = targets.ravel()
-    own = logits[np.arange(len(flat)), np.maximum(flat, 0)] - np.log(np.exp(logits) @ np.ones(logits.shape[1], np.float32))
-    return np.where(flat >= 0, own / np.log(10), 0).reshape(targets.shape)
+    return Scorer(m).log10(inputs, targets)
 
 
 def gradient(m: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
@@ -104,18 +141,20 @@ def gradient(m: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray)
             "value": dot(x, d_v), "out": dot(hidden, d), "bias": d.sum(axis=0)}
 
 
-def train(inputs: np.ndarray, targets: np.ndarray, classes: int = CLASSES, steps: int = 1200, batch: int = 64,
-          rate: float = 0.01, seed: int = 7) -> dict[str, np.ndarray]:
-    """Fit a new model with Adam on windows drawn at random."""
-    m, r = new_model(classes), np.random.default_rng(seed)
-    often = np.bincount(targets[targets >= 0], minlength=classes) + 1.0
-    m["bias"] = np.log(often / often.sum()).astype(np.float32)
+def average(counts: np.ndarray, group: np.ndarray, classes: int = CLASSES) -> dict[str, np.ndarray]:
+    """A new model that knows how common each class is."""
+    m, often = new_model(classes), np.bincount(group, counts, classes) + 1.0
+    return m | {"bias": np.log(often / often.sum()).astype(np.float32)}
+
+
+def train(m: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, rate: float, batch: int = 64, seed: int = 7) -> dict[str, np.ndarray]:
+    """``m`` after one pass of Adam over the windows in random order."""
+    m, order = {k: w.copy() for k, w in m.items()}, np.random.default_rng(seed).permutation(len(inputs))
     first, second = ({k: np.zeros_like(w) for k, w in m.items()} for _ in range(2))
-    for step in range(1, steps + 1 if len(inputs) else 1):
-        rows = r.integers(0, len(inputs), batch)
-        now = rate * min(1, 2 * (1 - (step - 1) / steps))
+    for step, at in enumerate(range(0, len(order), batch), 1):
+        rows = order[at:at + batch]
         for k, g in gradient(m, inputs[rows], targets[rows]).items():
             first[k] = 0.9 * first[k] + 0.1 * g
             second[k] = 0.99 * second[k] + 0.01 * g * g
-            m[k] -= (now * first[k] / (1 - 0.9 ** step) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+            m[k] -= (rate * first[k] / (1 - 0.9 ** step) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
     return m
