@@ -13,6 +13,8 @@ CLASSES = 128
 WIDTH = 16
 #: A window scores this many subwords, each from at least as many before it.
 STRIDE = 16
+#: Windows that are scored at a time.
+MOST = 32
 
 
 def classes_of(counts: np.ndarray, classes: int = CLASSES) -> tuple[np.ndarray, np.ndarray]:
@@ -92,24 +94,34 @@ class Scorer:
         size = lambda t: float(np.sqrt((t * t).sum(axis=-1)).max())
         self.steep = size(self.query) * size(self.key) > 60 or abs(self.direct).max() + size(self.value[:, :-1]) * size(self.out.T) > 60
 
+        # kept from call to call: fresh memory costs as much as the arithmetic
+        empty = lambda *shape: np.empty(shape, np.float32)
+        self.held = (empty(MOST, STRIDE, width), empty(MOST, 2 * STRIDE, width), empty(MOST, 2 * STRIDE, width + 1),
+                     empty(MOST, STRIDE, 2 * STRIDE), empty(MOST, STRIDE, width + 1), empty(MOST, STRIDE, classes), empty(MOST, STRIDE, classes))
+
     def log10(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """log10 probability of every target; 0 for padding."""
+        return np.concatenate([np.zeros((0, STRIDE)), *(self._some(inputs[i:i + MOST], targets[i:i + MOST]) for i in range(0, len(inputs), MOST))])
+
+    def _some(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        query, key, value, weight, read, logits, more = (held[:len(inputs)] for held in self.held)
         at = np.where(inputs < 0, self.rows - 1, inputs) + np.arange(2 * STRIDE) * self.rows
         late = at[:, STRIDE:] - STRIDE * self.rows
-        weight = self.query[late] @ self.key[at].transpose(0, 2, 1)
+        for table, rows, out in ((self.query, late, query), (self.key, at, key), (self.value, at, value), (self.direct, late, logits)):
+            table.take(rows, axis=0, out=out, mode="clip")
+        np.matmul(query, key.transpose(0, 2, 1), out=weight)
         if self.steep:  # beyond this, exp would leave float32
             np.clip(weight, -30, 30, out=weight)
         np.exp(weight, out=weight)
         weight *= CAUSAL_WEIGHT
-        read = (weight @ self.value[at]).reshape(-1, self.value.shape[1])
-        logits = self.direct[late.ravel()]
-        logits += (read[:, :-1] / np.maximum(read[:, -1:], 1e-20)) @ self.out
+        np.matmul(weight, value, out=read)
+        np.matmul(read[..., :-1] / np.maximum(read[..., -1:], 1e-20), self.out, out=more)
+        logits += more
         if self.steep:
-            logits -= logits.max(axis=1, keepdims=True)
-        flat = targets.ravel()
-        own = logits[np.arange(len(flat)), np.maximum(flat, 0)]
+            logits -= logits.max(axis=2, keepdims=True)
+        own = np.take_along_axis(logits, np.maximum(targets, 0)[..., None], axis=2)[..., 0]
         own = own - np.log(np.exp(logits, out=logits) @ self.ones)
-        return np.where(flat >= 0, own / np.log(10), 0).reshape(targets.shape)
+        return np.where(targets >= 0, own / np.log(10), 0)
 
 
 def log10_probability(m: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
