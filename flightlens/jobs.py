@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightlens import defaults, schema
 from flightlens.functions.times import display_date, iso_time, utc_day, utc_hour, utc_weekday
-from flightlens.operators import approx, filters, histograms, movements, reports, sessions, tracks, validation
+from flightlens.operators import approx, filters, histograms, movements, repairs, reports, routes, sessions, tracks, validation
 from flightlens.operators.ingest import ingest
 from flightlens.operators.ingest import normalize_reports as normalize
 from flightlens.plans import dashboard, incremental, ranges
@@ -435,3 +435,38 @@ def resampled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def callsign_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft that used several callsigns during one visit."""
     return movements.callsign_changes(_positions(spark, data_dir))
+
+
+def holding_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that circled, and how many rounds they flew."""
+    return movements.holding_patterns(_positions(spark, data_dir))
+
+
+def common_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the usual routes each flight followed."""
+    return routes.common_routes(_positions(spark, data_dir))
+
+
+def rolling_aircraft_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different aircraft in the day, week and four weeks up to each day, from one
+    stored summary a day."""
+    out = storage.new_output_dir(spark, "aircraft_summaries")
+    storage.write_table(approx.aircraft_summaries(_positions(spark, data_dir)), out)
+    return approx.rolling_aircraft(spark.read.parquet(out))
+
+
+def recover_callsigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history rewritten with missing callsigns filled in."""
+    return _recovered(spark, _positions(spark, data_dir))
+
+
+def _recovered(spark, positions) -> DataFrame:
+    out = storage.new_output_dir(spark, "recovered_positions")
+    storage.write_by_day(repairs.recover_callsigns(positions), out, mode="errorifexists")
+    return storage.read_by_day(spark, out).drop("day")
+
+
+def history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What keeping every report once and filling in callsigns would change in
+    the stored history, which itself stays as it is."""
+    return repairs.compare_versions(_positions(spark, data_dir), _recovered(spark, deduplicate_positions(spark, data_dir)))

@@ -51,6 +51,28 @@ def approx_daily_aircraft_hours(positions: DataFrame, rsd: float = 0.01) -> Data
             .orderBy("day"))
 
 
+def aircraft_summaries(positions: DataFrame) -> DataFrame:
+    """(day, aircraft): a sketch of the aircraft seen on each UTC day, of at most
+    some kilobytes. A day's sketch depends on that day's reports alone."""
+    return (positions.where(F.col("icao").isNotNull() & F.col("ts").isNotNull())
+            .groupBy(utc_day("ts").alias("day")).agg(F.hll_sketch_agg("icao", 14).alias("aircraft")))
+
+
+def rolling_aircraft(summaries: DataFrame, periods=(1, 7, 28)) -> DataFrame:
+    """Estimated distinct aircraft over the ``periods`` of days that end with each
+    day of ``summaries``, as columns ``aircraft_<n>d``.
+
+    Each day's sketch is handed to the days whose periods it lies in, so the work
+    grows with the days, not with the reports.
+    """
+    back = F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))).alias("back")
+    dealt = summaries.select(F.to_date("day").alias("seen"), "aircraft", back)
+    dealt = dealt.select(F.date_format(F.date_add("seen", F.col("back")), "yyyy-MM-dd").alias("day"), "back", "aircraft")
+    return dealt.groupBy("day").agg(F.min("back").alias("nearest"), *[
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("back") < n, F.col("aircraft")))).cast("double").alias(f"aircraft_{n}d")
+        for n in periods]).where("nearest = 0").drop("nearest")
+
+
 def approx_top_callsigns(flights: DataFrame, n: int = defaults.TOP_N, tracked: int = 10_000) -> DataFrame:
     """Top ``n`` callsigns by estimated flights, ties by callsign.
 

@@ -1,5 +1,5 @@
 """How aircraft move in time and relative to each other: encounters, one
-position a minute, and callsigns that overlap."""
+position a minute, rounds flown, and callsigns that overlap."""
 
 import math
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flightlens import defaults
 from flightlens.functions.geo import haversine_km
-from flightlens.operators.sessions import _bucket, flight_rows, number_buckets, numbered_buckets
+from flightlens.operators.sessions import _bucket, flight_rows, flight_sessions, number_buckets, numbered_buckets
 
 #: Callsign periods are matched inside spans of this many seconds.
 SPAN_S = 6 * 3600
@@ -56,13 +56,11 @@ def aircraft_encounters(positions: DataFrame, within_km: float = 1.0, within_ft:
             .select("callsign.icao_a", "callsign.icao_b", "first_ts", "last_ts", F.col("n.ts").alias("closest_ts"), "n.distance_km", "n.alt_diff_ft"))
 
 
-def resampled_tracks(positions: DataFrame, every_s: int = 60, gap_s: int = defaults.GAP_S) -> DataFrame:
-    """A position of every flight at each whole minute from its first to its last
-    report, on the straight line between the reports around it.
+def _with_next(positions: DataFrame, gap_s: int) -> DataFrame:
+    """Each flight's reports, one a second, with ``next``, the one after it.
 
-    Each report answers for the minutes up to the next one. The next report of a
-    bucket's last one opens the callsign's following bucket, which the bucket
-    summaries know; so no window spans more than a bucket.
+    The next report of a bucket's last one opens the callsign's following bucket,
+    which the bucket summaries know; so no window spans more than a bucket.
     """
     own = F.struct("ts", "lat", "lon", "alt_ft")
     rows = flight_rows(positions).groupBy("callsign", "ts").agg(F.max(F.struct("id", "lat", "lon", "alt_ft")).alias("r")).select(
@@ -72,7 +70,16 @@ def resampled_tracks(positions: DataFrame, every_s: int = 60, gap_s: int = defau
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.min(own).alias("head")), gap_s)
     heads = heads.select("callsign", "bucket", "flight_seq", F.when(F.lead("is_new_flight").over(following) == 0, F.lead("head").over(following)).alias("next_head"))
     rows = rows.withColumn("next", F.lead(own).over(Window.partitionBy("callsign", "bucket").orderBy("ts"))).join(heads, ["callsign", "bucket"])
-    rows = rows.withColumn("next", F.coalesce("next", "next_head"))
+    return rows.withColumn("next", F.coalesce("next", "next_head"))
+
+
+def resampled_tracks(positions: DataFrame, every_s: int = 60, gap_s: int = defaults.GAP_S) -> DataFrame:
+    """A position of every flight at each whole minute from its first to its last
+    report, on the straight line between the reports around it.
+
+    Each report answers for the minutes up to the next one.
+    """
+    rows = _with_next(positions, gap_s)
     first = F.ceil(F.col("ts") / every_s) * every_s
     last = F.coalesce(F.col("next.ts") - 1, "ts")
     rows = rows.withColumn("first", first).withColumn("last", last).where("first <= last")
@@ -84,6 +91,40 @@ def resampled_tracks(positions: DataFrame, every_s: int = 60, gap_s: int = defau
                        F.when(exact, 0).otherwise(F.col("next.ts") - F.col("ts")).cast("long").alias("gap_s"))
 
 
+def _turn(before: Column, after: Column) -> Column:
+    """Change of course in degrees, right positive; 0 for a full reversal, which
+    has no side."""
+    turn = F.pmod(after - before + 180.0, F.lit(360.0)) - 180.0
+    return F.when(F.abs(turn) >= 180.0 - 1e-6, 0.0).otherwise(turn)
+
+
+def holding_patterns(positions: DataFrame, least_rounds: float = 1.0, least_leg_km: float = 0.1, gap_s: int = defaults.GAP_S) -> DataFrame:
+    """Flights that circled ``least_rounds`` times or more, with the rounds flown:
+    the largest turn to one side over any stretch of the flight, in full circles.
+
+    Legs shorter than ``least_leg_km`` have no course and are skipped. Running
+    sums of the turns are taken inside each bucket; a bucket passes on its first
+    and last course and how far its sum went either way, which is enough to carry
+    the sum over the whole flight.
+    """
+    rows = _with_next(positions, gap_s)
+    lat, to_lat, aside = F.radians("lat"), F.radians("next.lat"), F.radians(F.col("next.lon") - F.col("lon"))
+    course = F.degrees(F.atan2(F.sin(aside) * F.cos(to_lat), F.cos(lat) * F.sin(to_lat) - F.sin(lat) * F.cos(to_lat) * F.cos(aside)))
+    length = haversine_km("next.lat", "next.lon", F.col("lat"), F.col("lon"))
+    legs = rows.where((length >= least_leg_km) & ~F.isnan(length)).select("callsign", "flight_seq", "bucket", "ts", course.alias("course"))
+    inside, flight = Window.partitionBy("callsign", "flight_seq", "bucket").orderBy("ts"), Window.partitionBy("callsign", "flight_seq").orderBy("bucket")
+    turned = F.sum(F.coalesce(_turn(F.lag("course").over(inside), F.col("course")), F.lit(0.0))).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    parts = legs.withColumn("turned", turned).groupBy("callsign", "flight_seq", "bucket").agg(
+        F.min("turned").alias("low"), F.max("turned").alias("high"), F.max_by("turned", "ts").alias("total"),
+        F.min_by("course", "ts").alias("first"), F.max_by("course", "ts").alias("last"))
+    parts = parts.withColumn("joint", F.coalesce(_turn(F.lag("last").over(flight), F.col("first")), F.lit(0.0)))
+    start = F.sum(F.col("joint") + F.col("total")).over(flight.rowsBetween(Window.unboundedPreceding, 0)) - F.col("total")
+    rounds = parts.withColumn("start", start).groupBy("callsign", "flight_seq").agg(
+        ((F.max(F.col("start") + F.col("high")) - F.min(F.col("start") + F.col("low"))) / 360.0).alias("rounds"))
+    return flight_sessions(positions, gap_s).join(rounds.where(F.col("rounds") >= least_rounds), ["callsign", "flight_seq"]).select(
+        "callsign", "flight_seq", "first_ts", "last_ts", "rounds")
+
+
 def callsign_changes(positions: DataFrame, gap_s: int = defaults.GAP_S) -> DataFrame:
     """Pairs of an aircraft's flights under different callsigns that overlap or
     follow each other within ``gap_s``.

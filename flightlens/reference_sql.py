@@ -274,3 +274,33 @@ SELECT a.icao, a.callsign AS from_callsign, a.flight_seq AS from_seq, b.callsign
        b.first_ts - a.last_ts AS gap_s
 FROM p a JOIN p b ON a.icao = b.icao AND a.callsign <> b.callsign AND b.first_ts - a.last_ts <= 3600
  AND (a.first_ts < b.first_ts OR a.first_ts = b.first_ts AND (a.last_ts < b.last_ts OR a.last_ts = b.last_ts AND a.callsign < b.callsign))"""
+
+_RECOVERED = """SELECT p.* REPLACE (CASE WHEN callsign <> '' THEN callsign ELSE coalesce((
+  SELECT q.callsign FROM {src} q WHERE q.icao = p.icao AND p.icao <> '' AND q.callsign <> '' AND abs(q.ts - p.ts) <= 3600
+  ORDER BY abs(q.ts - p.ts), q.ts, q.callsign LIMIT 1), callsign) END AS callsign) FROM {src} p"""
+RECOVER_CALLSIGNS = _RECOVERED.format(src="positions")
+
+# Deduplication removes rows and recovery changes callsigns only.
+HISTORY_CHANGES = f"""WITH once AS ({DEDUPLICATE_POSITIONS}), repaired AS ({_RECOVERED.format(src="once")})
+SELECT s.id, CASE WHEN r.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN r.id IS NULL THEN CAST([] AS VARCHAR[]) ELSE ['callsign'] END AS changed_columns
+FROM positions s LEFT JOIN repaired r ON s.id = r.id WHERE r.id IS NULL OR s.callsign IS DISTINCT FROM r.callsign"""
+
+HOLDING_PATTERNS = f"""{_ALL_SESSIONS_CTE}, r AS (
+  SELECT callsign, flight_seq, ts, radians(lat) AS lat, radians(lon) AS lon FROM s
+  QUALIFY row_number() OVER (PARTITION BY callsign, flight_seq, ts ORDER BY id DESC) = 1
+), n AS (
+  SELECT *, lead(lat) OVER w AS lat2, lead(lon) OVER w AS lon2 FROM r WINDOW w AS (PARTITION BY callsign, flight_seq ORDER BY ts)
+), legs AS (
+  SELECT *, degrees(atan2(sin(lon2 - lon) * cos(lat2), cos(lat) * sin(lat2) - sin(lat) * cos(lat2) * cos(lon2 - lon))) AS course FROM n
+  WHERE 2 * 6371.0 * asin(sqrt(least(pow(sin((lat2 - lat) / 2), 2) + cos(lat) * cos(lat2) * pow(sin((lon2 - lon) / 2), 2), 1))) >= 0.1
+), turns AS (
+  SELECT *, coalesce(course - lag(course) OVER (PARTITION BY callsign, flight_seq ORDER BY ts), 0) AS d FROM legs
+), sides AS (
+  SELECT *, CASE WHEN abs(abs(d) - 180) <= 1e-6 THEN 0 WHEN d > 180 THEN d - 360 WHEN d < -180 THEN d + 360 ELSE d END AS turn FROM turns
+), sums AS (
+  SELECT *, sum(turn) OVER (PARTITION BY callsign, flight_seq ORDER BY ts) AS turned FROM sides
+), circled AS (
+  SELECT callsign, flight_seq, (max(turned) - min(turned)) / 360 AS rounds FROM sums GROUP BY ALL
+)
+SELECT callsign, flight_seq, first_ts, last_ts, rounds FROM circled JOIN sessions USING (callsign, flight_seq) WHERE rounds >= 1"""
