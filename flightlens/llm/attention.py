@@ -1,15 +1,15 @@
 """A causal self-attention model over subword classes, in numpy.
 
-One head reads the last ``context`` subwords and predicts the class of the
-next; common subwords are classes of their own, rare ones share a class and
-are told apart by their counts.
+One head reads the subwords before each place and predicts the class of the
+next. Common subwords are classes of their own; rare ones share a class and are
+told apart by how often they follow the subword before them in a word.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-CLASSES = 128
+CLASSES = 64
 WIDTH = 16
 #: A window scores this many subwords, each from at least as many before it.
 STRIDE = 16
@@ -32,6 +32,32 @@ def classes_of(counts: np.ndarray, classes: int = CLASSES) -> tuple[np.ndarray,
     return group, np.log10(smooth / np.bincount(group, smooth, classes)[group])
 
 
+class Shares:
+    """log10 probability of a subword id within its class, given the one before it
+    in its word.
+
+    ``pairs`` are ``before * size + id`` in order, seen ``counts`` times; ``before``
+    is ``size`` where a word starts. Half a count is taken from each pair and shared
+    among all ids of the class by how common they are, so no id is impossible.
+    """
+
+    def __init__(self, group: np.ndarray, inner: np.ndarray, pairs: np.ndarray, counts: np.ndarray, classes: int = CLASSES):
+        self.group, self.inner, self.pairs, self.classes, size = group, inner, pairs, classes, len(group)
+        at = pairs // size * classes + group[pairs % size]
+        total, kinds = (np.bincount(at, w, (size + 1) * classes) for w in (counts, None))
+        left = np.divide(kinds / 2, total, out=np.ones(len(total)), where=total > 0)
+        self.left = np.log10(left).astype(np.float32)
+        self.value = np.log10((counts - 0.5) / total[at] + left[at] * 10 ** inner[pairs % size]).astype(np.float32)
+
+    def log10(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        unseen = self.left[before * self.classes + self.group[ids]] + self.inner[ids]
+        if not len(self.pairs):
+            return unseen
+        pair = before * len(self.group) + ids
+        near = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[near] == pair, self.value[near], unseen)
+
+
 def new_model(classes: int = CLASSES, width: int = WIDTH, seed: int = 7) -> dict[str, np.ndarray]:
     """Small random weights. Class number ``classes`` starts a text."""
     r = np.random.default_rng(seed)

@@ -278,6 +278,29 @@ def test_word_scores_equal_brute_force(docs, texts, ranks, monkeypatch):
     assert (high - loss()) / 0.02 == pytest.approx(slope, abs=2e-4)
 
 
+def test_shares_within_a_class_sum_to_one():
+    """For every subword before, seen or not; and pairs seen often are likely."""
+    size, classes = 40, 8
+    counts = np.array([R.randrange(50) for _ in range(size)])
+    group, inner = attention.classes_of(counts, classes)
+    pairs = np.array(sorted(R.sample(range((size - 5) * size), 200)))
+    shares = attention.Shares(group, inner, pairs, np.array([R.randrange(1, 9) for _ in pairs]), classes)
+    for before in range(size + 1):
+        share = 10 ** shares.log10(np.full(size, before), np.arange(size))
+        assert np.bincount(group, share, classes) == pytest.approx(np.ones(classes), abs=1e-5)
+    none = attention.Shares(group, inner, pairs[:0], pairs[:0], classes)
+    assert none.log10(np.zeros(size, int), np.arange(size)) == pytest.approx(inner)
+
+
+def test_passages_cover_all_texts():
+    """Over all rounds of a cycle every word is used once, but for those at an edge."""
+    texts = [" ".join(f"w{i}é" for i in range(3000)).encode(), None, b"", b"short one", "字".encode() * 2000]
+    used = [w for number in range(7) for p in language_model._passages(texts, 7, number) for w in p.split()]
+    numbered = [w for w in used if w.startswith(b"w")]
+    assert len(numbered) == len(set(numbered)) >= 2850 and set(numbered) <= set(texts[0].split())
+    assert {b"short", b"one"} <= set(used) and sum(w.count("字".encode()) for w in used) >= 1980
+
+
 def test_empty_tables(spark, docs, ranks):
     none = docs.where("false")
     for made in (similar_documents(none), byte_pair.encode_texts(none, ranks), scan_licences(none), rate_quality(none),
