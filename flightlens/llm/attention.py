@@ -14,7 +14,7 @@ WIDTH = 16
 #: A window scores this many subwords, each from at least as many before it.
 STRIDE = 16
 #: Windows that are scored at a time.
-MOST = 32
+MOST = 64
 
 
 def classes_of(counts: np.ndarray, classes: int = CLASSES) -> tuple[np.ndarray, np.ndarray]:
