@@ -10,7 +10,8 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightlens.llm.fm_index import FMIndex
@@ -132,3 +133,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
         return work
 
     return map_texts(docs, RESULT, start, text, keep, SHARD_BYTES)
+
+
+def without_words(text: str, spans: str) -> Column:
+    """The text without the words in the [start, end) ranges of ``spans``, each cut
+    together with the marks and spaces after it."""
+    mark = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+    words = F.regexp_extract_all(F.col(text), F.lit(f"[^{mark}]+[{mark}]*"), F.lit(0))
+    ends = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s[1]))
+    starts = F.concat(F.transform(spans, lambda s: s[0]), F.array(F.size(words).cast("long")))
+    kept = F.transform(F.arrays_zip(ends.alias("first"), starts.alias("last")),
+                       lambda r: F.array_join(F.slice(words, (r["first"] + 1).cast("int"), (r["last"] - r["first"]).cast("int")), ""))
+    return F.concat(F.regexp_extract(F.col(text), f"^[{mark}]*", 0), F.array_join(kept, ""))

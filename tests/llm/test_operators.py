@@ -105,7 +105,27 @@ def test_pipeline_drops_copies_with_scattered_changes(spark):
     changed = [f"new{i}" if i % 50 == 25 else w for i, w in enumerate(words)]
     rows = [(1, " ".join(words), "en", "web", 0), (2, " ".join(changed), "en", "web", 0), (3, " ".join(words[::-1]), "en", "web", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
-    assert sorted(by_id(corpus_pipeline.keep_one_of_similar(spark, docs, ""))) == [1, 3]
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, docs.union(docs), "").collect()) == [1, 3]
+
+
+def test_benchmark_passages_are_cut_from_long_documents(spark, scratch):
+    """Made-up texts: one repeats the benchmark, one holds a passage of it, others are clean or empty."""
+    item = " ".join(f"Item{i}" for i in range(15))
+    own = [f"wörd{i}," for i in range(600)]
+    texts = [item, " -- " + " ".join(own[:300]) + f" {item.upper()}! " + " ".join(own[300:]) + "\n", " ".join(own), "", None]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    found = by_id(corpus_pipeline.drop_contaminated(spark, docs, scratch))
+    assert sorted(found) == [1, 2, 3, 4] and [found[i].text for i in (2, 3, 4)] == texts[2:]
+    assert found[1].text == " -- " + " ".join(own) + "\n" and found[1].n_chars == len(found[1].text)
+
+
+def test_pipeline_stages_on_odd_rows(spark, data_root):
+    """Nulls, empty and repeated rows pass all stages; what is kept has ids once."""
+    docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
+    found = corpus_pipeline.run(spark, f"{data_root}/odd").select("doc_id", "ids").collect()
+    assert 0 < len(found) <= docs.count() and len({r.doc_id for r in found}) == len(found)
 
 
 def test_byte_pairs_equal_the_library_and_round_trip(docs, texts, ranks):
