@@ -39,6 +39,25 @@ def test_common_routes(spark, data_root, monkeypatch, block):
     assert found == expected_routes({f: frozenset(c) for f, c in cells.items()})
 
 
+def test_settled_ways_are_not_looked_at_again(spark, data_root, monkeypatch):
+    """Each search for leaders reads only the ways that resemble none yet."""
+    read, match = [], routes._with_leader
+
+    def counted(ways, leaders):
+        read.append(ways.count())
+        return match(ways, leaders)
+
+    monkeypatch.setattr(routes, "BLOCK", 20)
+    monkeypatch.setattr(routes, "_with_leader", counted)
+    routes.common_routes(read_positions(spark, table_path(f"{data_root}/sf0.001", "positions"))).count()
+    *searches, last = read
+    assert len(searches) > 1 and searches == sorted(set(searches), reverse=True) and last == searches[0]
+
+
+def test_no_flights_no_routes(spark):
+    assert routes.common_routes(positions_frame(spark, [])).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
 def test_rolling_aircraft(spark, data_root, folder):
     seen = defaultdict(set)
