@@ -235,6 +235,17 @@ def test_personal_data_model_adds_spans_and_keeps_exact_ones(spark, docs):
     assert found[0].spans == found[1].spans == ""
 
 
+def test_personal_data_model_learns_from_every_labelled_span(spark):
+    """Made-up card numbers and dates, more than 20,000 of each."""
+    made_up = [(f"card 4000 0000 0000 0002 and on 20{i:02d}-01-31 10:15:00, " * 300,) for i in range(80)] + [(None,)]
+    spans = personal_data.labelled_spans(spark.createDataFrame(made_up, "text string")).collect()
+    assert sum(r.n for r in spans if r.label == 1) == sum(r.n for r in spans if r.label == 0) == 80 * 300
+    assert len(spans) < 20
+    # a threshold counts each span, not each distinct one
+    assert personal_data._threshold([(0.9, 1, 1.0), (0.8, 100, 50.0)], 0.9) == 0.9
+    assert personal_data._threshold([(0.9, 1000, 1000.0), (0.8, 100, 50.0)], 0.9) == 0.8
+
+
 def test_licences(spark):
     rows = ["Under the MIT License, mit-license", "the gnu generel public licence v2", "summit license", None, "", "CC BY! cc by"]
     found = by_id(scan_licences(spark.createDataFrame([(i, t, "", "") for i, t in enumerate(rows)], SCHEMA)))
