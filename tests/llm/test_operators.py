@@ -332,6 +332,18 @@ def test_passages_cover_all_texts():
     assert {b"short", b"one"} <= set(used) and sum(w.count("字".encode()) for w in used) >= 1980
 
 
+def test_attention_learns_from_every_word_once(spark, ranks):
+    """No word is left out, and a larger table is read no more sparsely. The texts are made up."""
+    texts = [" ".join(f"word{i} {j}" for j in range(400)).encode() for i in range(40)]
+    rounds = len(language_model.RATES)
+    used = [text for number in range(rounds) for text in language_model._passages([*texts, None, b""], rounds, number)]
+    assert sorted(used) == sorted(texts)
+    docs, size = spark.createDataFrame([(t.decode(),) for t in texts[:3]], "text string").coalesce(1), max(ranks.values()) + 1
+    shared, group = spark.sparkContext.broadcast(ranks), np.arange(size) % attention.CLASSES
+    small, large = (language_model.train_attention(docs, "text", shared, np.full(size, n), group) for n in (10**3, 10**6))
+    assert all(np.allclose(small[k], large[k], atol=1e-3) for k in small)
+
+
 def test_empty_tables(spark, docs, ranks):
     none = docs.where("false")
     for made in (similar_documents(none), byte_pair.encode_texts(none, ranks), scan_licences(none), rate_quality(none),
