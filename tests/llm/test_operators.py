@@ -5,6 +5,8 @@ import itertools
 import os
 import random
 import re
+import sys
+import tracemalloc
 from collections import Counter
 from math import log10
 
@@ -142,6 +144,43 @@ def test_byte_pairs_equal_the_library_and_round_trip(docs, texts, ranks):
         assert found[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def made_up_words(n):
+    """Distinct words of six to nine letters that no language has."""
+    own = random.Random(9)
+    return list({"".join(own.choices("abcdefghijklmnoprstuv", k=own.randint(6, 9))) for _ in range(n)})
+
+
+def test_new_words_are_merged_together(ranks):
+    """Encoding runs a few lines of Python a word, not some for each of its bytes."""
+    encoder, lines = byte_pair.Encoder(ranks), 0
+    text = " ".join(words := made_up_words(5_000))
+
+    def count(frame, event, _):
+        nonlocal lines
+        lines += event == "line"
+        return count
+
+    sys.settrace(count)
+    try:
+        encoder.encode([text])
+    finally:
+        sys.settrace(None)
+    assert lines < 20 * len(words)
+
+
+def test_remembered_words_take_little_memory(ranks):
+    """A worker keeps its encoder while other steps run in it."""
+    encoder, words = byte_pair.Encoder(ranks), made_up_words(400_000)
+    tracemalloc.start()
+    try:
+        for i in range(0, len(words), 20_000):
+            encoder.encode([" ".join(words[i:i + 20_000])])
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 60e6
+
+
 def test_token_counts_equal_the_library_and_fill_the_cache(spark, docs, texts, scratch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()
