@@ -17,7 +17,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from flightlens.llm import attention, byte_pair, language_model, personal_data
+from flightlens.llm import attention, byte_pair, language_model, personal_data, similarity_join
 from flightlens.llm.credentials import find_secrets, train_forest
 from flightlens.llm.decontaminate import find_contamination
 from flightlens.llm.language_model import score_texts
@@ -102,6 +102,14 @@ def test_similar_documents_equal_brute_force(docs, texts):
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_shared_tokens_are_shuffled_once(spark, capsys):
+    rows = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, 9), (5, 9), (6, 9)], "id long, token long")
+    found = similarity_join._shared(rows)
+    assert sorted((r.id, r.members) for r in found.collect()) == [(1, 2), (2, 2), (4, 3), (5, 3), (6, 3)]
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_pipeline_drops_copies_with_scattered_changes(spark):
     words = [f"w{i}" for i in range(500)]
     changed = [f"new{i}" if i % 50 == 25 else w for i, w in enumerate(words)]
