@@ -370,6 +370,34 @@ def test_shares_within_a_class_sum_to_one():
     assert none.log10(np.zeros(size, int), np.arange(size)) == pytest.approx(inner)
 
 
+def test_texts_are_split_and_encoded_word_by_word(ranks):
+    """With any white space between, also kinds that only stand inside words. The texts are made up."""
+    texts = [None, b"", " A b\x1cc   x\t\u00c9\u0130  \n".encode(), b"\n \t", "\u00a0 \u2003 \u00a0 x\u00a0 y".encode(), b"a\x00b \x0b\x0c Q"]
+    words = language_model.Words(ranks)
+    for _ in range(2):
+        places, at = language_model.text_words(texts, words)
+        named = {number: word for word, number in words.number.items()}
+        for text, start, end in zip(texts, at, at[1:]):
+            assert [named[i] for i in places[start:end]] == [*(text or b"").lower().split(), b"\n"]
+    for word, i in words.number.items():
+        alone = words.encoding.encode_ordinary(" " + word.decode()) if i else []
+        assert words.ids[words.at[i]:words.at[i + 1]].tolist() == alone
+
+
+def test_attention_reads_words_and_spellings_sum_to_one():
+    """One place for each word, however many subwords it has; all words of one class together are certain."""
+    size, group = 3, np.array([0, 0, 1])
+    ids, at = np.array([0, 1, 2, 2]), np.array([0, 2, 3, 4])
+    before, after, _ = language_model.steps(ids, at, size)
+    assert list(zip(before, after)) == [(3, 0), (0, 1), (1, 3), (3, 2), (2, 3), (3, 2), (2, 3)]
+    pairs, counts = np.unique(before * (size + 1) + after, return_counts=True)
+    spelling = language_model.Spelling(group, np.bincount(after, minlength=size + 1), pairs, counts)
+    words = [w for n in range(1, 10) for w in itertools.product(range(size), repeat=n)]
+    found = 10 ** spelling.log10(np.array([i for w in words for i in w]), np.cumsum([0, *map(len, words)]))
+    first = group[[w[0] for w in words]]
+    assert np.bincount(first, found) == pytest.approx([1, 1], abs=0.05) and max(np.bincount(first, found)) <= 1 + 1e-6
+
+
 def test_passages_cover_all_texts():
     """Over all rounds of a cycle every word is used once, but for those at an edge."""
     texts = [" ".join(f"w{i}é" for i in range(3000)).encode(), None, b"", b"short one", "字".encode() * 2000]
