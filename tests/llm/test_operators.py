@@ -110,6 +110,35 @@ def test_shared_tokens_are_shuffled_once(spark, capsys):
     assert sorted((r.id, r.members) for r in found.collect()) == [(1, 2), (2, 2), (4, 3), (5, 3), (6, 3)]
 
 
+def test_groups_and_their_heads_take_one_shuffle(spark, capsys):
+    """Sets 1, 2 and 3 share a token early on, 4 is much larger and 5 has it too late to be linked."""
+    rows = [(7, 1, 100, 0), (7, 2, 100, 1), (7, 3, 101, 0), (7, 4, 900, 0), (8, 1, 100, 2), (8, 5, 100, 10), (9, 5, 100, 3)]
+    tokens = spark.createDataFrame([(t, i, n << 32 | place) for t, i, n, place in rows], "token long, id long, at long")
+    found = similarity_join._groups(tokens, 90)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert {(r.id, r.members, r.head) for r in found.collect()} == {(1, 3, None), (2, 3, 1), (3, 3, 1)}
+
+
+def test_members_outside_the_main_component_take_one_shuffle(spark, capsys):
+    rows = spark.createDataFrame([(1, 1, 1), (1, 2, 1), (1, 3, 3), (2, 4, 4), (2, 5, 4)], "group long, id long, component long")
+    found = similarity_join._apart(rows)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted((r.id, r.component, r.main) for r in found.collect()) == [(1, 1, 1), (2, 1, 1), (3, 3, 1)]
+
+
+def test_many_texts_are_compared_with_one_in_parts(spark, monkeypatch):
+    """Repeated rows and a text that differs too much; each part has the common text."""
+    monkeypatch.setattr(similarity_join, "COMPARED", 2)
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words[:200 - i]) for i in range(7)] + [" ".join(words[:100])]
+    docs = spark.createDataFrame([*enumerate(texts)] * 2, "__id long, __text string")
+    pairs = spark.createDataFrame([(i, 0) for i in range(1, 8)], "a long, b long")
+    found = similarity_join._verified(docs, pairs, 3, 90)
+    assert sorted({(r.a, r.b) for r in found.collect()}) == [(i, 0) for i in range(1, 7)]
+
+
 def test_pipeline_drops_copies_with_scattered_changes(spark):
     words = [f"w{i}" for i in range(500)]
     changed = [f"new{i}" if i % 50 == 25 else w for i, w in enumerate(words)]
