@@ -14,32 +14,30 @@ def recover_callsigns(positions: DataFrame, gap_s: int = defaults.GAP_S) -> Data
     first by code point. Rows without an aircraft or a time stay as they are, and
     recovered callsigns aren't passed on.
 
-    An aircraft's moments are searched inside buckets of ``gap_s``. What lies
+    An aircraft's reports are searched inside buckets of ``gap_s``. What lies
     beyond a bucket's edge comes from one summary row for each bucket, so an
-    aircraft that reports all day is spread over its active hours.
+    aircraft that reports all day is spread over its active hours. Search and
+    summaries share one shuffle, in which only rows without a callsign are whole.
     """
     lacks = F.coalesce(F.col("callsign"), F.lit("")) == ""
-    open_rows = lacks & (F.col("icao") != "") & F.col("ts").isNotNull()
-    moments = (positions.where((F.col("icao") != "") & F.col("ts").isNotNull())
-               .groupBy("icao", "ts").agg(F.min(F.when(~lacks, F.col("callsign"))).alias("used"), F.max(lacks).alias("asked"))
-               .withColumn("bucket", F.floor(F.col("ts") / int(gap_s)))
-               .withColumn("named", F.when(F.col("used").isNotNull(), F.struct("ts", "used"))))
-    by_bucket = Window.partitionBy("icao").orderBy("bucket")
-    edges = moments.groupBy("icao", "bucket").agg(F.min("named").alias("first"), F.max("named").alias("last")).select(
-        "icao", "bucket",
-        F.last("last", ignorenulls=True).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
-        F.first("first", ignorenulls=True).over(by_bucket.rowsBetween(1, Window.unboundedFollowing)).alias("later"))
+    bucket = F.floor(F.col("ts") / int(gap_s))
+    searched = (F.col("icao") != "") & bucket.isNotNull()
     inside = Window.partitionBy("icao", "bucket").orderBy("ts")
-    found = moments.select(
-        "icao", "ts", "bucket", "asked",
-        F.last("named", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)).alias("before"),
-        F.first("named", ignorenulls=True).over(inside.rowsBetween(0, Window.unboundedFollowing)).alias("after"))
-    found = found.where("asked").join(edges, ["icao", "bucket"])
+    reports = positions.where(searched).select(
+        "icao", "ts", bucket.alias("bucket"), F.when(~lacks, F.col("callsign")).alias("used"), F.when(lacks, F.struct("*")).alias("open"))
+    reports = reports.withColumn("used", F.min("used").over(inside.rangeBetween(Window.currentRow, Window.currentRow)))
+    reports = reports.withColumn("named", F.when(F.col("used").isNotNull(), F.struct("ts", "used")))
+    edges = reports.groupBy("icao", "bucket").agg(
+        F.min("named").alias("first"), F.max("named").alias("last"), F.max(F.col("open").isNotNull()).alias("asked"))
+    edges = edges.select("icao", "bucket", "asked", F.expr("lag(last) ignore nulls over (partition by icao order by bucket)").alias("earlier"),
+                         F.expr("lead(first) ignore nulls over (partition by icao order by bucket)").alias("later")).where("asked")
+    found = reports.select(
+        "icao", "ts", "bucket", "open", F.last("named", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)).alias("before"),
+        F.expr("lead(named) ignore nulls over (partition by icao, bucket order by ts)").alias("after")).where("open is not null").join(edges, ["icao", "bucket"])
     near = [F.when(F.abs(F.col("ts") - c.ts) <= int(gap_s), F.struct(F.abs(F.col("ts") - c.ts).alias("away"), c.ts.alias("ts"), c.used.alias("used")))
             for c in (F.coalesce("before", "earlier"), F.coalesce("after", "later"))]
-    found = found.select("icao", "ts", F.least(*near).used.alias("recovered")).where("recovered is not null")
-    filled = positions.where(open_rows).join(found, ["icao", "ts"], "left").withColumn("callsign", F.coalesce("recovered", "callsign"))
-    return positions.where(~F.coalesce(open_rows, F.lit(False))).unionByName(filled.select(*positions.columns))
+    filled = found.select(F.least(*near).used.alias("recovered"), "open.*").withColumn("callsign", F.coalesce("recovered", "callsign"))
+    return positions.where(~F.coalesce(searched & lacks, F.lit(False))).unionByName(filled.drop("recovered"))
 
 
 def compare_versions(stored: DataFrame, repaired: DataFrame, key: str = "id") -> DataFrame:

@@ -84,6 +84,30 @@ def test_recovered_callsign_choice(spark):
     assert repairs.recover_callsigns(stored.limit(0)).count() == 0
 
 
+def test_recovery_keeps_odd_rows_and_finds_far_neighbours(spark):
+    """Against each row's nearest callsign, with repeated rows, rows without a time and long silences."""
+    rows = [(i % 50, ["a", "b", "", None][i % 7 % 4], [None, "", "X", None, "W"][i * i % 5], None if i % 17 == 0 else (i * 7919 % 90) * 400, 52.0, 5.9, float(i % 3), None)
+            for i in range(300)] * 2
+    expected = []
+    for id_, icao, callsign, ts, *rest in rows:
+        if not callsign and icao and ts is not None:
+            near = [(abs(ts - r[3]), r[3], r[2]) for r in rows if r[1] == icao and r[2] and r[3] is not None and abs(ts - r[3]) <= 3600]
+            callsign = min(near)[2] if near else callsign
+        expected.append((id_, icao, callsign, ts, *rest))
+    assert rows_of(repairs.recover_callsigns(positions_frame(spark, rows))) == sorted(expected, key=repr)
+
+
+def test_recovery_reads_the_history_twice(spark, data_root):
+    """Once for the rows that stay, once for those without a callsign and their neighbours."""
+    stored = read_positions(spark, table_path(f"{data_root}/sf0.001", "positions"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = repairs.recover_callsigns(stored)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("FileScan parquet") == 2 and "ReusedExchange" in plan
+
+
 def test_versions_compared(spark):
     nan = float("nan")
     old = positions_frame(spark, [(1, "a", None, 1, nan, 0.0, 1.0, None), (2, "a", "", 1, 1.0, 1.0, 1.0, 1.0), (3, "a", "", 1, 1.0, 1.0, 1.0, 1.0)])
