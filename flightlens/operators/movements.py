aircraft_encounters: list reports in wider map cells, so that few are copied

Symptom: aircraft_encounters wrote 775 MB of shuffle for 0.06 GB of positions.
Evidence: Each report was copied into its own and the eight cells around it before the join, which took 566 MB. The other side of the join read and shuffled the same reports again.
Fix: Cells are four times as wide as the distance that counts as close, and a report is listed only in those that the square around it touches. Both sides now list reports the same way, so they share one scan and one shuffle. Two close reports always share a cell, also at the date line and near the poles.
Effect: at 1 GB of input CPU 1082 -> 550 s, shuffle 9.87 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.44 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 206 -> 202 MB; at 6 GB of input CPU 6419 -> 2203 s, shuffle 59.69 -> 12.73 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 2.66 GB, longest task 46 -> 17 s, peak JVM execution memory of a task 857 -> 369 MB; with hot keys, at 1 GB of input CPU 1084 -> 526 s, shuffle 9.75 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.44 GB, longest task 36 -> 11 s, peak JVM execution memory of a task 206 -> 235 MB.

@@ -12,6 +12,9 @@ from flightlens.operators.sessions import _bucket, flight_rows, flight_sessions,
 
 #: Callsign periods are matched inside spans of this many seconds.
 SPAN_S = 6 * 3600
+#: Map cells are this many times as wide as the distance that counts as close. Wider
+#: ones list fewer reports twice, but compare more that are far apart.
+CELL_WIDTH = 4
 
 
 def _lon_cells(band: Column, height: float) -> Column:
@@ -26,29 +29,28 @@ def aircraft_encounters(positions: DataFrame, within_km: float = 1.0, within_ft:
     """When two aircraft were close at the same second, one row per encounter:
     its first and last close moment and the nearest one.
 
-    The map is cut into cells at least ``within_km`` wide. A report is matched
-    with those of its own and the eight cells around it at the same second, so the
-    join never compares aircraft that are far apart. Repeated reports count once.
+    The map is cut into cells ``CELL_WIDTH`` times as wide as ``within_km``. A
+    report is listed in each cell that the square of side ``within_km`` around it
+    touches. The squares of two close reports overlap, so they share a cell, and
+    only reports that share one at the same second are compared. Repeated reports
+    count once, and so do pairs that share several cells.
     """
-    height = math.degrees(within_km / defaults.EARTH_RADIUS_KM) * 1.000001
+    height = CELL_WIDTH * math.degrees(within_km / defaults.EARTH_RADIUS_KM) * 1.000001
+
+    def touched(place: Column) -> Column:
+        """The cells within half of ``within_km`` of a place, which is given in cells."""
+        return F.sequence(F.floor(place - 0.5 / CELL_WIDTH).cast("int"), F.floor(place + 0.5 / CELL_WIDTH).cast("int"))
+
     known = [~F.isnan(c) for c in ("lat", "lon", "alt_ft")]
     seen = positions.where("icao <> ''").where(known[0] & known[1] & known[2]).select("ts", "icao", "lat", "lon", "alt_ft").distinct()
-    seen = seen.withColumn("band", F.floor(F.col("lat") / height).cast("int"))
-
-    def cell(lon: Column, band: Column) -> Column:
-        return F.floor((lon + 180.0) / 360.0 * _lon_cells(band, height)).cast("int")
-
-    near = seen.select("*", F.explode(F.expr("array(band - 1, band, band + 1)")).alias("near_band"))
-    near = near.withColumn("cells", _lon_cells(F.col("near_band"), height)).withColumn("at", cell(F.col("lon"), F.col("near_band")))
-    near = near.select("ts", "near_band", F.explode(F.array_distinct(F.array(
-        *[F.pmod(F.col("at") + step, F.col("cells")) for step in (-1, 0, 1)]))).alias("near_cell"),
-        *[F.col(c).alias(f"{c}_a") for c in ("icao", "lat", "lon", "alt_ft")])
-    seen = seen.withColumn("cell", F.pmod(cell(F.col("lon"), F.col("band")), _lon_cells(F.col("band"), height))).withColumnRenamed("ts", "moment")
-    pairs = near.join(seen, F.expr("ts = moment and near_band = band and near_cell = cell and icao_a < icao"))
-    apart = haversine_km("lat", "lon", F.col("lat_a"), F.col("lon_a"))
-    pairs = pairs.select(F.struct("icao_a", F.col("icao").alias("icao_b")).alias("callsign"), "ts", apart.alias("distance_km"),
-                         F.abs(F.col("alt_ft_a") - F.col("alt_ft")).alias("alt_diff_ft"))
-    close = pairs.where((F.col("distance_km") <= within_km) & (F.col("alt_diff_ft") <= within_ft))
+    listed = seen.select("*", F.explode(touched(F.col("lat") / height)).alias("band")).withColumn("cells", _lon_cells(F.col("band"), height))
+    listed = listed.select("*", F.explode(touched((F.col("lon") + 180.0) / 360.0 * F.col("cells"))).alias("at")).select(
+        "ts", "band", F.pmod("at", "cells").alias("cell"), "icao", "lat", "lon", "alt_ft")
+    pairs = listed.alias("a").join(listed.alias("b"), F.expr("a.ts = b.ts and a.band = b.band and a.cell = b.cell and a.icao < b.icao"))
+    pairs = pairs.select(F.struct(F.col("a.icao").alias("icao_a"), F.col("b.icao").alias("icao_b")).alias("callsign"), "a.ts",
+                         F.abs(F.col("a.alt_ft") - F.col("b.alt_ft")).alias("alt_diff_ft"),
+                         haversine_km("b.lat", "b.lon", F.col("a.lat"), F.col("a.lon")).alias("distance_km"))
+    close = pairs.where((F.col("alt_diff_ft") <= within_ft) & (F.col("distance_km") <= within_km))
     buckets = close.groupBy("callsign", _bucket(gap_s).alias("bucket")).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.min(F.struct("distance_km", "alt_diff_ft", "ts")).alias("nearest"))
     return (number_buckets(buckets, gap_s).groupBy("callsign", "flight_seq")

@@ -1,13 +1,14 @@
 """Routes, repairs and rolling counts against brute force. All positions built here are made up for the tests."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
 
 from conftest import positions_frame, rows_of
-from flightlens import jobs
+from flightlens import defaults, jobs
 from flightlens.functions.geo import within_radius
 from flightlens.operators import movements, repairs, routes, sessions
 from flightlens.sources.tables import read_positions, table_path
@@ -117,6 +118,45 @@ def test_versions_compared(spark):
     assert rows_of(repairs.compare_versions(new, old)) == [(2, "changed", ("callsign", "icao")), (3, "added", ()), (4, "removed", ())]
 
 
+def test_encounters_anywhere_on_earth(spark):
+    """Against every pair, around cell edges, the equator, the date line and the poles, with repeated and unknown values."""
+    draw, rows = random.Random(3), []
+    for lat, lon in [(52.0, 5.9), (0.0, 0.0), (-33.9, 180.0), (71.0, -180.0), (89.9, 20.0), (89.99, 179.99), (-89.98, -179.9), (90.0, 0.0)]:
+        for _ in range(60):
+            aside = draw.uniform(-0.02, 0.02) / max(math.cos(math.radians(lat)), 1e-4)
+            rows.append((len(rows), f"{draw.choice('abcde')}{lat}", None, draw.randrange(3) * 5000, max(-90.0, min(90.0, lat + draw.uniform(-0.02, 0.02))),
+                         (lon + aside + 180.0) % 360.0 - 180.0, draw.choice([0.0, 900.0, 1000.0, 2000.0, None, math.nan]), None))
+    rows += rows[:50] + [(-1, None, None, 0, 52.0, 5.9, 0.0, None), (-2, "", None, 0, 52.0, 5.9, 0.0, None),
+             (-3, "e", None, 0, None, 5.9, 0.0, None), (-4, "e", None, 0, math.nan, 5.9, 0.0, None)]
+
+    def apart(a, b):
+        lat_a, lon_a, lat_b, lon_b = map(math.radians, (*a[4:6], *b[4:6]))
+        h = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+        return 2 * defaults.EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(h)))
+
+    expected, known = {}, [r for r in rows if r[1] and r[4] is not None and r[6] is not None and not math.isnan(r[4] + r[6])]
+    for a in known:
+        for b in known:
+            if a[1] < b[1] and a[3] == b[3] and abs(a[6] - b[6]) <= 1000 and apart(a, b) <= 1:
+                near = (apart(a, b), abs(a[6] - b[6]))
+                expected[a[1], b[1], a[3]] = min(near, expected.get((a[1], b[1], a[3]), near))
+    found = {(r.icao_a, r.icao_b, r.first_ts): r for r in movements.aircraft_encounters(positions_frame(spark, rows)).collect()}
+    assert found.keys() == expected.keys() and len({a[1:] for a, _, _ in found}) == 8
+    for key, r in found.items():
+        assert r.last_ts == r.closest_ts == key[2] and (r.distance_km, r.alt_diff_ft) == pytest.approx(expected[key])
+
+
+def test_encounters_shuffle_reports_once(spark, data_root):
+    """Both sides of the comparison read one shuffle of the reports."""
+    stored = read_positions(spark, table_path(f"{data_root}/sf0.001", "positions"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = movements.aircraft_encounters(stored)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("FileScan parquet") == 1 and "ReusedExchange" in plan
+
+
 @pytest.mark.parametrize("side", [1, -1])
 def test_circles_over_bucket_edges(spark, side):
     """Three rounds in 36 steps each, over two hours, with a pause on the spot."""
