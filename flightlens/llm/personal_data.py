op5_personal_data: find personal data by rare characters instead of trying every word

Symptom: Searching documents for personal data took 577 CPU seconds a GB on 0.51 GB of text, nearly all of it in Python.
Evidence: Timed one by one on 16,000 documents, the pattern for spelled-out addresses took over half of each pass, since it began a match at every letter of a text. The patterns for IP addresses and long numbers tried every character as well.
Fix: Each pattern now begins with a set of rare characters, which the search can skip to. For a spelled-out address that is the bracketed "at"; the name before it is looked up afterwards. Runs of digits too short for a card number are no longer returned at all.
Effect: at 0.6 GB of input CPU 981 -> 386 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 7600 -> 1399 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 98 -> 22 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 506 -> 325 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -28,14 +28,15 @@ from flightlens.llm.trees import read_trees
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
-IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
-CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
+#: Each pattern begins with a set of rare characters, so the search skips most of a text.
+IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
+CARD = re.compile(r"[0-9](?:[ -]?[0-9]){11,}+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Loose forms: anything with seven digits or more, or an address spelled out.
-LOOSE = {
-    "number": re.compile(r"[+(]?[0-9](?:[ ().:/-]{0,3}[0-9]){6,}+"),
-    "email": re.compile(r"[\w.%+-]{1,64} ?[\[(] ?at ?[\])] ?[\w-]{1,63}(?: ?(?:\.|[\[(] ?dot ?[\])]) ?[\w-]{1,63}){1,5}"),
-}
+#: Loose forms: anything with seven digits or more, or an address spelled out. Of
+#: an address the bracketed "at" is found first, then the name before it.
+NUMBER = re.compile(r"[+(0-9](?>(?<=[0-9])|[0-9])(?:[ ().:/-]{0,3}[0-9]){6,}+")
+AT = re.compile(r"[\[(] ?at ?[\])] ?[\w-]{1,63}(?: ?(?:\.|[\[(] ?dot ?[\])]) ?[\w-]{1,63}){1,5}")
+NAME = re.compile(r"[\w.%+-]{1,64} ?\Z")
 HINTS = re.compile(r"phone|tel|call|mobil|fax|card|visa|konto|iban|mail|contact|\bip\b", re.I)
 OTHERS = re.compile(r"version|page|isbn|total|price|[$€£]|date|figure|no\.\s*$", re.I)
 #: The made-up spans weigh as much as this part of all labelled spans, beside one each.
@@ -89,7 +90,7 @@ def exact_spans(text: str) -> list[tuple[int, int, str]]:
     found += [(*m.span(), "ip") for m in IP.finditer(text) if all(int(p[-4:]) <= 255 and len(p.lstrip("0")) < 4 for p in m[0].split("."))]
     for match in CARD.finditer(text):
         digits = _digits(match[0])
-        if 12 <= len(digits) <= 19 and passes_luhn(digits):
+        if len(digits) <= 19 and passes_luhn(digits):
             found.append((*match.span(), "card"))
     found += [(*m.span(), "phone") for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
@@ -109,19 +110,30 @@ def _kind(found: str) -> str:
     return "email" if "at" in found else "ip" if found.count(".") == 3 else "card" if digits >= 12 and found[0] != "+" else "phone"
 
 
+def loose_spans(text: str) -> list[tuple[int, int]]:
+    """(start, end) of everything in a loose form, by start."""
+    found, last = [m.span() for m in NUMBER.finditer(text)], 0
+    for match in AT.finditer(text):
+        name = NAME.search(text, max(last, match.start() - 65), match.start())
+        if name:
+            last = match.end()
+            found.append((name.start(), last))
+    return sorted(found, key=lambda s: s[0])
+
+
 def candidates(text: str, base: list[tuple[int, int, str]]) -> list[tuple[int, int, list[float], int | None]]:
     """(start, end, features, label) of loose spans. One that an exact format
     covers is labelled 1, one that its form or the words before it show to be
     something else 0. The others are not labelled: they may well be private."""
     out, at = [], 0
-    for match in sorted((m for rule in LOOSE.values() for m in rule.finditer(text)), key=lambda m: m.start()):
-        start, end = match.span()
+    for start, end in loose_spans(text):
+        found = text[start:end]
         while at < len(base) and base[at][1] <= start:
             at += 1
         known = at < len(base) and base[at][0] < end
         before = text[max(0, start - 30):start]
-        other = "at" not in match[0] and (PLAIN.fullmatch(match[0]) or OTHERS.search(before)) and not HINTS.search(before)
-        out.append((start, end, features(before, match[0], text[end:end + 8]), 1 if known else 0 if other else None))
+        other = "at" not in found and (PLAIN.fullmatch(found) or OTHERS.search(before)) and not HINTS.search(before)
+        out.append((start, end, features(before, found, text[end:end + 8]), 1 if known else 0 if other else None))
     return out
 
 

@@ -303,6 +303,26 @@ def test_exact_personal_data_equals_the_plain_patterns():
     assert personal_data.exact_spans("1" * 200_000 + "a" * 200_000) == []
 
 
+def test_loose_spans_equal_the_plain_patterns():
+    """On made-up addresses and numbers."""
+    rules = [r"[+(]?[0-9](?:[ ().:/-]{0,3}[0-9]){6,}", r"[\w.%+-]{1,64} ?[\[(] ?at ?[\])] ?[\w-]{1,63}(?: ?(?:\.|[\[(] ?dot ?[\])]) ?[\w-]{1,63}){1,5}"]
+    parts = ["(at)", " (at) ", "[at]", "( at )", "(at ", " [dot] ", "(dot)", ".", " ", "b.c", "jo", "é", "%", "x" * 40, "y" * 64, "1", "25", "(", "+", "020 7946 0018", "4000-1234", "/", "\n"]
+    draw = random.Random(7)
+    for _ in range(5000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 20)))
+        expected = sorted((m.span() for rule in rules for m in re.finditer(rule, text)), key=lambda s: s[0])
+        assert personal_data.loose_spans(text) == expected, text
+    assert personal_data.loose_spans("") == []
+
+
+def test_personal_data_patterns_skip_plain_words():
+    """Each begins with a set of characters or a character that few words hold, so
+    no place in a word is tried."""
+    for pattern in (personal_data.IP, personal_data.CARD, personal_data.PHONE, personal_data.NUMBER, personal_data.AT):
+        first = re.match(r"\\.|\[(?:\\.|[^\]])+\]", pattern.pattern)
+        assert first and pattern.pattern[first.end()] not in "?*{" and not re.search(first[0], "plain words, é and _"), pattern.pattern
+
+
 def test_personal_data_model_adds_spans_and_keeps_exact_ones(spark, docs):
     # made-up personal data
     rows = spark.createDataFrame([(100, "call (020) 7946 0018 or +1 (555) 010-4477, mail jo (at) example (dot) org", "", "")], SCHEMA)
